@@ -30,7 +30,7 @@ from farelane.operators.split import split_label
 FEATURE_VECTOR = "_features"
 RAW_PREDICTION = "_prediction"
 PATIENCE = 50
-FIRST_BUDGET = 80
+EXTRA_FIRST_ROUNDS = 20
 ROWS_PER_PARTITION = 500_000
 
 
@@ -129,10 +129,13 @@ class PreparedData:
             seed=seed,
         )
 
-    def fit(self, params: BoostParams, patience: int = PATIENCE, seed: int = 1,
-            first_budget: int = FIRST_BUDGET) -> FitResult:
-        """Fit with patience on validation error; keep the best round."""
-        budget = max(1, min(params.n_estimators, first_budget))
+    def fit(self, params: BoostParams, patience: int = PATIENCE, seed: int = 1) -> FitResult:
+        """Fit with patience on validation error; keep the best round.
+
+        The first budget covers the patience window plus a few rounds, enough
+        when the curve bottoms out early; it doubles while the curve improves.
+        """
+        budget = max(1, min(params.n_estimators, patience + EXTRA_FIRST_ROUNDS))
         fitted = 0
         while True:
             gbt_model = self.booster(params, budget, seed).fit(self.train)

@@ -17,7 +17,7 @@ from farelane.functions.time import add_calendar_parts, calendar_part_columns, m
 from farelane.operators.asof import FeatureLookup, point_in_time_lookup
 from farelane.operators.ids import assign_ordered_ids
 from farelane.session import new_workspace, use_utc
-from farelane.sources.feature_store import create_feature_table
+from farelane.sources.feature_store import create_feature_table, describe_feature_tables
 from farelane.sources.tables import TRIP_COLUMNS, read_trips
 
 PICKUP = "tpep_pickup_datetime"
@@ -206,6 +206,39 @@ def pickup_feature_table(spark: SparkSession, tables_dir: str, workspace: str |
     return _write_one(spark, tables_dir, "pickup", pickup_frame, workspace)
 
 
+def describe_feature_tables_job(spark: SparkSession, tables_dir: str, workspace: str | None = None) -> DataFrame:
+    """Featurize, then list the four tables as a new session reopens them from storage."""
+    t = featurize_tables(spark, tables_dir, workspace)
+    return describe_feature_tables(spark, [t.core, t.dropoff, t.pickup, t.train])
+
+
+def ids_agree(core: DataFrame, pickup: DataFrame, dropoff: DataFrame) -> DataFrame:
+    """Row counts of three keyed tables and the number of keys missing from any of them.
+
+    One full outer join on (trip_id, datetime); the key columns alone are shuffled.
+    """
+    keys = [ID, EVENT_TIME]
+    marks = [t.select(*keys, F.lit(1).alias(f"_in{i}")) for i, t in enumerate((core, pickup, dropoff))]
+    joined = marks[0].join(marks[1], keys, "full").join(marks[2], keys, "full")
+    present = [F.col(f"_in{i}").isNotNull() for i in range(3)]
+    stats = joined.agg(
+        *[F.count(F.when(p, 1)).alias(n) for p, n in zip(present, ("core_rows", "pickup_rows", "dropoff_rows"))],
+        F.count(F.when(~(present[0] & present[1] & present[2]), 1)).alias("mismatched"),
+    )
+    return stats.withColumn(
+        "passed",
+        (F.col("mismatched") == 0)
+        & (F.col("core_rows") == F.col("pickup_rows"))
+        & (F.col("pickup_rows") == F.col("dropoff_rows")),
+    )
+
+
+def feature_ids_agree(spark: SparkSession, tables_dir: str, workspace: str | None = None) -> DataFrame:
+    """Featurize, then check that core, pickup and dropoff hold exactly the same trip keys."""
+    t = featurize_tables(spark, tables_dir, workspace)
+    return ids_agree(spark.read.parquet(t.core), spark.read.parquet(t.pickup), spark.read.parquet(t.dropoff))
+
+
 def model_input_frame(spark: SparkSession, tables_dir: str, keep_id: bool = False) -> DataFrame:
     use_utc(spark)
     derived = derive_features(with_trip_ids(read_trips(spark, tables_dir)))
@@ -276,3 +309,23 @@ FEATURIZE_TRIPS_SQL = (
     f"{', '.join(PICKUP_FEATURES)} FROM ({_FEATURE_ROWS_SQL})"
 )
 BUILD_MODEL_INPUT_SQL = f"SELECT {', '.join(MODEL_INPUT)} FROM ({_FEATURE_ROWS_SQL})"
+
+_KEYED_ROWS_SQL = "(SELECT count(*) FROM trips WHERE tpep_dropoff_datetime IS NOT NULL)"
+
+DESCRIBE_FEATURE_TABLES_SQL = (
+    "SELECT * FROM (VALUES "
+    "('core', ['trip_id'], 'datetime', 'Variables unrelated to dates', 5), "
+    "('dropoff', ['trip_id'], 'datetime', 'Variables related to dropoff', 7), "
+    "('pickup', ['trip_id'], 'datetime', 'Variables related to pickup', 7), "
+    "('train', ['trip_id'], 'datetime', 'Training dataset', 15)) "
+    "AS t(table_name, primary_keys, timestamp_key, description, columns)"
+)
+DESCRIBE_FEATURE_TABLES_SQL = (
+    f"SELECT table_name, primary_keys, timestamp_key, description, {_KEYED_ROWS_SQL} AS rows, "
+    f"CAST(columns AS INTEGER) AS columns FROM ({DESCRIBE_FEATURE_TABLES_SQL})"
+)
+
+FEATURE_IDS_AGREE_SQL = (
+    f"SELECT {_KEYED_ROWS_SQL} AS core_rows, {_KEYED_ROWS_SQL} AS pickup_rows, "
+    f"{_KEYED_ROWS_SQL} AS dropoff_rows, CAST(0 AS BIGINT) AS mismatched, true AS passed"
+)

@@ -231,3 +231,8 @@ SPLIT_TRAIN_VAL_TEST_SQL = (
     "AS BIGINT) / 4294967296.0 AS u FROM ids) "
     "SELECT trip_id, CASE WHEN u < 0.6 THEN 'train' WHEN u < 0.8 THEN 'validation' ELSE 'test' END AS split FROM u"
 )
+
+CHECK_TRAIN_DISTANCE_NONNEGATIVE_SQL = (
+    "SELECT m AS min_value, coalesce(m >= 0, false) AS passed FROM (SELECT min(CASE WHEN isnan(trip_distance) "
+    "THEN NULL ELSE trip_distance END) AS m FROM trips WHERE tpep_dropoff_datetime IS NOT NULL)"
+)

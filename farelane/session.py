@@ -18,7 +18,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
     Jobs cut lineage and keep their own tables under this folder, so it must
-    be visible to every executor (HDFS, S3, a shared mount).
+    be visible to every executor (HDFS, S3, a shared mount). When the session
+    names none, a folder under the SQL warehouse is used.
     """
     sc = spark.sparkContext
     found = sc.getCheckpointDir()
@@ -28,9 +29,10 @@ def checkpoint_root(spark: SparkSession) -> str:
             sc.setCheckpointDir(found)
             found = sc.getCheckpointDir()
     if not found:
-        raise RuntimeError(
-            f"{CHECKPOINT_CONF} is not set; point it at a folder shared by all executors"
-        )
+        # Unset: use the warehouse, the storage the cluster already shares for tables.
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        sc.setCheckpointDir(f"{warehouse}/_farelane_checkpoints")
+        found = sc.getCheckpointDir()
     return found.rstrip("/")
 
 

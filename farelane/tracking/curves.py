@@ -118,3 +118,11 @@ TRIAL_CURVE_SUMMARY_SQL = (
     "max(step) AS last_step, arg_max(value, step) AS last_value, "
     "count(*) FILTER (WHERE isnan(value)) AS nan_steps FROM c GROUP BY run_id"
 )
+
+SEARCH_BUDGET_USAGE_SQL = (
+    "WITH p AS (SELECT run_id, CASE WHEN regexp_full_match(params.n_estimators, '[+-]?[0-9]+') "
+    "THEN TRY_CAST(params.n_estimators AS INTEGER) END AS n_estimators FROM runs WHERE params IS NOT NULL), "
+    f"e AS ({EARLY_STOPPING_ROUND_SQL}) "
+    "SELECT p.run_id, p.n_estimators, e.best_step, e.stop_step, e.stop_step + 1 >= p.n_estimators AS budget_reached "
+    "FROM p JOIN e USING (run_id)"
+)
