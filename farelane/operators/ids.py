@@ -2,9 +2,9 @@
 
 Dense ordered ids are computed the way ``zipWithIndex`` works, but with
 DataFrames: range-partition on the order, number rows inside each partition,
-then add the row count of all earlier partitions. Only one small frame (one
-row per partition) is broadcast, so nothing grows with the data on the
-driver. The numbered rows are checkpointed before the offsets are computed,
+then add the row count of all earlier partitions. Only the per-partition row
+counts (one row per partition) pass through the driver and are broadcast, so
+nothing there grows with the data. The numbered rows are checkpointed before the offsets are computed,
 so the ids are fixed once and every table derived from them agrees.
 """
 
@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row position in the low 33 bits
@@ -48,17 +48,16 @@ def assign_ordered_ids(
     )
     part = F.shiftright(F.col("_pos"), _LOCAL_BITS)
     local = F.col("_pos").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
-    per_part = numbered.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
-    # One row per partition: a global window here is bounded by the partition count.
-    offsets = per_part.select(
-        "_part",
-        F.coalesce(
-            F.sum("_n").over(
-                Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ).alias("_offset"),
+    # One row per partition: this small table is the only thing that reaches
+    # the driver, and it goes back out as a broadcast of local data, so every
+    # consumer of the ids is a plain projection of the checkpointed rows.
+    counts = sorted(
+        numbered.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n")).collect()
     )
-    out = numbered.join(F.broadcast(offsets), part == F.col("_part"))
-    cols = [c for c in df.columns]
-    return out.select((F.col("_offset") + local).alias(id_col), *cols)
+    offsets, running = [], 0
+    for p, cnt in counts:
+        offsets.append((p, running))
+        running += cnt
+    offset_df = spark.createDataFrame(offsets, "_part long, _offset long")
+    out = numbered.join(F.broadcast(offset_df), part == F.col("_part"))
+    return out.select((F.col("_offset") + local).alias(id_col), *df.columns)
