@@ -4,8 +4,9 @@ Dense ordered ids are computed the way ``zipWithIndex`` works, but with
 DataFrames: range-partition on the order, number rows inside each partition,
 then add the row count of all earlier partitions. Only the per-partition row
 counts (one row per partition) pass through the driver and are broadcast, so
-nothing there grows with the data. The numbered rows are checkpointed before the offsets are computed,
-so the ids are fixed once and every table derived from them agrees.
+nothing there grows with the data. The numbered rows are written once (parquet under the checkpoint root)
+before the offsets are computed, so the ids are fixed and every table derived
+from them agrees. The range partition count follows the input's size.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farelane.session import materialize, partitions_for
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row position in the low 33 bits
 
 
@@ -36,7 +39,7 @@ def assign_ordered_ids(
     spread over many range partitions instead of landing in one task.
     """
     spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or partitions_for(df)
     order = [F.col(c).asc_nulls_first() for c in order_by] + [F.col("_input_pos").asc()]
     numbered = (
         df.withColumn("_input_pos", F.monotonically_increasing_id())
@@ -44,8 +47,8 @@ def assign_ordered_ids(
         .sortWithinPartitions(*order)
         .withColumn("_pos", F.monotonically_increasing_id())
         .drop("_input_pos")
-        .checkpoint(eager=True)
     )
+    numbered = materialize(numbered, "ordered-ids")
     part = F.shiftright(F.col("_pos"), _LOCAL_BITS)
     local = F.col("_pos").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
     # One row per partition: this small table is the only thing that reaches

@@ -215,16 +215,24 @@ def describe_feature_tables_job(spark: SparkSession, tables_dir: str, workspace:
 def ids_agree(core: DataFrame, pickup: DataFrame, dropoff: DataFrame) -> DataFrame:
     """Row counts of three keyed tables and the number of keys missing from any of them.
 
-    One full outer join on (trip_id, datetime); the key columns alone are shuffled.
+    The key columns of all three are unioned and grouped once, so the check
+    costs a single exchange of (trip_id, datetime, table) rows.
     """
     keys = [ID, EVENT_TIME]
-    marks = [t.select(*keys, F.lit(1).alias(f"_in{i}")) for i, t in enumerate((core, pickup, dropoff))]
-    joined = marks[0].join(marks[1], keys, "full").join(marks[2], keys, "full")
-    present = [F.col(f"_in{i}").isNotNull() for i in range(3)]
-    stats = joined.agg(
-        *[F.count(F.when(p, 1)).alias(n) for p, n in zip(present, ("core_rows", "pickup_rows", "dropoff_rows"))],
-        F.count(F.when(~(present[0] & present[1] & present[2]), 1)).alias("mismatched"),
+    marked = core.select(*keys, F.lit(1).alias("_t")).unionByName(
+        pickup.select(*keys, F.lit(2).alias("_t"))
+    ).unionByName(dropoff.select(*keys, F.lit(4).alias("_t")))
+    per_key = marked.groupBy(*keys).agg(
+        *[F.count(F.when(F.col("_t") == b, 1)).alias(f"_n{b}") for b in (1, 2, 4)]
     )
+    stats = per_key.agg(
+        F.sum("_n1").alias("core_rows"),
+        F.sum("_n2").alias("pickup_rows"),
+        F.sum("_n4").alias("dropoff_rows"),
+        F.count(F.when((F.col("_n1") == 0) | (F.col("_n2") == 0) | (F.col("_n4") == 0), 1)).alias("mismatched"),
+    )
+    zero = F.lit(0).cast("bigint")
+    stats = stats.select(*[F.coalesce(c, zero).alias(c) for c in ("core_rows", "pickup_rows", "dropoff_rows", "mismatched")])
     return stats.withColumn(
         "passed",
         (F.col("mismatched") == 0)

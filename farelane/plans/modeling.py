@@ -39,7 +39,7 @@ from farelane.plans.featurize import (
     featurize_tables,
     model_input_frame,
 )
-from farelane.session import new_workspace, use_utc
+from farelane.session import materialize, new_workspace, use_utc
 from farelane.sources.tables import read_table, read_trips
 from farelane.tracking.params import typed_params
 from farelane.tracking.registry import ModelVersionNotFound, resolved_versions
@@ -60,7 +60,7 @@ PINNED_VERSION = 4
 def split_model_input(spark: SparkSession, tables_dir: str, seed: int = 1) -> DataFrame:
     """Labeled model input with trip id and split; checkpointed so every part reads the same rows."""
     rows = labeled(model_input_frame(spark, tables_dir, keep_id=True), LABEL)
-    return with_split(rows, ID, seed).checkpoint(eager=True)
+    return materialize(with_split(rows, ID, seed), "model-input")
 
 
 def parts(rows: DataFrame) -> dict[str, DataFrame]:

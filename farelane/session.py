@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -39,3 +39,30 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_workspace(spark: SparkSession, label: str) -> str:
     """A fresh folder under the checkpoint root for one job's tables."""
     return f"{checkpoint_root(spark)}/farelane/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once as parquet under the checkpoint root and read it back.
+
+    This cuts lineage like ``checkpoint()``, but the copy is columnar and
+    compressed, so later readers prune columns and push filters into it.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/farelane/materialized/{label}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+# Target on-disk bytes per partition when a job chooses its own partition count.
+PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def partitions_for(df: DataFrame, minimum: int | None = None) -> int:
+    """Partition count for ``df`` from Catalyst's size estimate (no job runs)."""
+    spark = df.sparkSession
+    floor = minimum or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    try:
+        size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    except Exception:  # estimates are advisory; fall back to the session default
+        return floor
+    return max(floor, -(-size // PARTITION_BYTES))

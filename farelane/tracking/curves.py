@@ -20,34 +20,48 @@ def counted_curve(metrics: DataFrame, key: str = CURVE_KEY) -> DataFrame:
     """One value per (run_id, step): the latest logged, the lowest if several share it."""
     rows = metrics.where(F.col("key") == key)
     pick = F.min_by(
-        F.col("value"), F.struct((-F.unix_micros("timestamp")).alias("t"), F.col("value").alias("v"))
+        F.col("value"),
+        F.struct(
+            (-F.unix_micros("timestamp")).alias("t"),
+            F.col("value").isNull().alias("missing"),
+            F.col("value").alias("v"),
+        ),
     )
     return rows.groupBy("run_id", "step").agg(pick.alias("value"))
 
 
+def is_number(c: str = "value") -> Column:
+    """Neither NULL nor NaN (Spark's ``isnan`` is false for NULL)."""
+    return F.col(c).isNotNull() & ~F.isnan(c)
+
+
 def _improves(curve: DataFrame) -> DataFrame:
-    """Flag steps strictly lower than every earlier (non-NaN) value."""
+    """Flag steps strictly lower than every earlier value (NULL and NaN never improve)."""
     w = Window.partitionBy("run_id").orderBy("step").rowsBetween(Window.unboundedPreceding, -1)
-    clean = F.when(~F.isnan("value"), F.col("value"))
-    prior = F.min(clean).over(w)
-    ok = ~F.isnan("value") & (prior.isNull() | (F.col("value") < prior))
+    prior = F.min(F.when(is_number(), F.col("value"))).over(w)
+    ok = is_number() & (prior.isNull() | (F.col("value") < prior))
     return curve.withColumn("_improves", ok)
 
 
 def stopping_points(curve: DataFrame, patience: int = PATIENCE) -> DataFrame:
-    """Per run: the round a patience rule stops at and the best round it keeps."""
+    """Per run: the round a patience rule stops at and the best round it keeps.
+
+    One exchange on run_id: every window below and the final aggregation
+    share that partitioning.
+    """
     flagged = _improves(curve)
-    w = Window.partitionBy("run_id").orderBy("step").rowsBetween(Window.unboundedPreceding, 0)
-    last_imp = F.max(F.when(F.col("_improves"), F.col("step"))).over(w)
+    running = Window.partitionBy("run_id").orderBy("step").rowsBetween(Window.unboundedPreceding, 0)
+    whole = Window.partitionBy("run_id")
+    last_imp = F.max(F.when(F.col("_improves"), F.col("step"))).over(running)
     flagged = flagged.withColumn("_gap_hit", (F.col("step") - last_imp) >= patience)
-    stop = flagged.groupBy("run_id").agg(
-        F.coalesce(F.min(F.when(F.col("_gap_hit"), F.col("step"))), F.max("step")).alias("stop_step"),
+    stop = F.coalesce(F.min(F.when(F.col("_gap_hit"), F.col("step"))).over(whole), F.max("step").over(whole))
+    flagged = flagged.withColumn("_stop", stop)
+    kept = F.col("_improves") & (F.col("step") <= F.col("_stop"))
+    return flagged.groupBy("run_id").agg(
+        F.max_by(F.when(kept, F.struct("step", "value")), F.when(kept, F.col("step"))).alias("_b"),
+        F.first("_stop").alias("stop_step"),
         F.count(F.lit(1)).alias("logged_steps"),
-    )
-    best = flagged.join(stop, "run_id").where(
-        F.col("_improves") & (F.col("step") <= F.col("stop_step"))
-    ).groupBy("run_id").agg(F.max_by(F.struct("step", "value"), F.col("step")).alias("_b"))
-    return stop.join(best, "run_id", "left").select(
+    ).select(
         "run_id", F.col("_b.step").alias("best_step"), F.col("_b.value").alias("best_value"),
         "stop_step", "logged_steps",
     )
@@ -59,7 +73,7 @@ def early_stopping_round(spark: SparkSession, tables_dir: str, patience: int = P
 
 
 def curve_summary(curve: DataFrame) -> DataFrame:
-    not_nan = ~F.isnan("value")
+    not_nan = is_number()
     return curve.groupBy("run_id").agg(
         F.count(F.lit(1)).alias("steps"),
         F.min_by("value", "step").alias("first_value"),
@@ -93,8 +107,8 @@ def search_budget_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- reference SQL (DuckDB) -----------------------------------------------------
 
 _CURVE_SQL = (
-    "SELECT run_id, step, arg_min(value, (-epoch_us(timestamp), value)) AS value FROM run_metrics "
-    f"WHERE key = '{CURVE_KEY}' GROUP BY run_id, step"
+    "SELECT run_id, step, arg_min({'v': value}, (-epoch_us(timestamp), value IS NULL, value)).v AS value "
+    f"FROM run_metrics WHERE key = '{CURVE_KEY}' GROUP BY run_id, step"
 )
 
 EARLY_STOPPING_ROUND_SQL = (
@@ -112,10 +126,10 @@ EARLY_STOPPING_ROUND_SQL = (
 )
 
 TRIAL_CURVE_SUMMARY_SQL = (
-    f"WITH c AS ({_CURVE_SQL}) SELECT run_id, count(*) AS steps, arg_min(value, step) AS first_value, "
+    f"WITH c AS ({_CURVE_SQL}) SELECT run_id, count(*) AS steps, arg_min({{'v': value}}, step).v AS first_value, "
     "min(value) FILTER (WHERE NOT isnan(value)) AS min_value, "
     "arg_min(step, (value, step)) FILTER (WHERE NOT isnan(value)) AS min_step, "
-    "max(step) AS last_step, arg_max(value, step) AS last_value, "
+    "max(step) AS last_step, arg_max({'v': value}, step).v AS last_value, "
     "count(*) FILTER (WHERE isnan(value)) AS nan_steps FROM c GROUP BY run_id"
 )
 
