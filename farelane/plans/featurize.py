@@ -247,6 +247,32 @@ def feature_ids_agree(spark: SparkSession, tables_dir: str, workspace: str | Non
     return ids_agree(spark.read.parquet(t.core), spark.read.parquet(t.pickup), spark.read.parquet(t.dropoff))
 
 
+def feature_freshness(spark: SparkSession, tables_dir: str, workspace: str | None = None) -> DataFrame:
+    """Newest event time of each featurization table and its lag behind the newest trip.
+
+    Run after featurization, it tells whether training would see current data.
+    Each table contributes one aggregate over its event-time column.
+    """
+    t = featurize_tables(spark, tables_dir, workspace)
+    newest_trip = read_trips(spark, tables_dir).agg(F.max(DROPOFF)).first()[0]
+    parts = [
+        spark.read.parquet(path).agg(
+            F.lit(name).alias("table_name"),
+            F.count(F.lit(1)).alias("rows"),
+            F.max(EVENT_TIME).alias("newest_event_time"),
+        )
+        for name, path in (("core", t.core), ("dropoff", t.dropoff), ("pickup", t.pickup), ("train", t.train))
+    ]
+    tables = parts[0]
+    for p in parts[1:]:
+        tables = tables.unionByName(p)
+    newest = F.lit(newest_trip).cast("timestamp")
+    lag = (F.unix_micros(newest) - F.unix_micros("newest_event_time")) / F.lit(3_600_000_000.0)
+    return tables.select(
+        "table_name", "rows", "newest_event_time", newest.alias("newest_trip_time"), lag.alias("lag_hours")
+    )
+
+
 def model_input_frame(spark: SparkSession, tables_dir: str, keep_id: bool = False) -> DataFrame:
     use_utc(spark)
     derived = derive_features(with_trip_ids(read_trips(spark, tables_dir)))
@@ -337,3 +363,12 @@ FEATURE_IDS_AGREE_SQL = (
     f"SELECT {_KEYED_ROWS_SQL} AS core_rows, {_KEYED_ROWS_SQL} AS pickup_rows, "
     f"{_KEYED_ROWS_SQL} AS dropoff_rows, CAST(0 AS BIGINT) AS mismatched, true AS passed"
 )
+
+FEATURE_FRESHNESS_SQL = (
+    "WITH k AS (SELECT count(*) AS rows, max(tpep_dropoff_datetime) AS newest FROM trips "
+    "WHERE tpep_dropoff_datetime IS NOT NULL) "
+    "SELECT t.table_name, k.rows, k.newest AS newest_event_time, "
+    "(SELECT max(tpep_dropoff_datetime) FROM trips) AS newest_trip_time, "
+    "(epoch_us((SELECT max(tpep_dropoff_datetime) FROM trips)) - epoch_us(k.newest)) / 3600000000.0 AS lag_hours "
+    "FROM (VALUES ('core'), ('dropoff'), ('pickup'), ('train')) AS t(table_name), k"
+)

@@ -95,3 +95,51 @@ def test_fare_stump_leaves_are_side_means(spark, data_root):
             assert r.prediction is None
         else:
             assert r.prediction == pytest.approx(means[r.long_trip])
+
+
+@pytest.fixture(scope="module")
+def registry_dir(spark, store_dir, trained, scratch):
+    """A registry with one READY version pointing at the trained run's model."""
+    run = TrackingStore(spark, store_dir).runs().where(F.col("run_id") == trained.run_id).first()
+    path = os.path.join(scratch, "registry-gold")
+    import datetime as dt
+
+    spark.createDataFrame(
+        [("fareprediction", 1, run.run_id, f"{run.artifact_uri}/model", "READY", "None",
+          dt.datetime(2024, 1, 1), None)],
+        "name string, version int, run_id string, source string, status string, "
+        "current_stage string, created_at timestamp, description string",
+    ).write.parquet(path)
+    return path
+
+
+def test_gold_predictions_table(spark, sf0001, store_dir, registry_dir):
+    gold = modeling.materialize_gold_predictions(
+        spark, sf0001, registry_dir=registry_dir, tracking_dir=store_dir, name="fareprediction", version=1
+    )
+    train_cols = [c for c in gold.columns if c != "prediction"]
+    assert gold.columns[-1] == "prediction" and len(train_cols) == 15
+    table = spark.catalog.getTable("fareprediction.fareprediction_predictions")
+    assert "fareprediction" in table.description and "train" in table.description
+    props = {r[0]: r[1] for r in spark.sql(
+        "SHOW TBLPROPERTIES fareprediction.fareprediction_predictions").collect()}
+    assert props.get("quality") == "gold"
+    with pytest.raises(Exception):
+        modeling.materialize_gold_predictions(
+            spark, sf0001, registry_dir=registry_dir, tracking_dir=store_dir, name="fareprediction", version=9
+        )
+
+
+def test_batch_predictions_folder_is_time_suffixed_and_never_overwritten(spark, sf0001, store_dir, scratch):
+    import datetime as dt
+
+    when = dt.datetime(2024, 5, 6, 7, 8, 9)
+    base = os.path.join(scratch, "batch-inference", "fareprediction")
+    out = modeling.write_batch_predictions(spark, sf0001, tracking_dir=store_dir, base_path=base, run_time=when)
+    folder = f"{base}_2024-05-06T07.08.09"
+    assert os.path.isdir(folder)
+    assert out.columns[-1] == "predictions" and out.count() == modeling.model_input_frame(spark, sf0001).count()
+    before = sorted(os.listdir(folder))
+    with pytest.raises(Exception):
+        modeling.write_batch_predictions(spark, sf0001, tracking_dir=store_dir, base_path=base, run_time=when)
+    assert sorted(os.listdir(folder)) == before

@@ -191,3 +191,39 @@ def test_check_keys_rejects_null_and_repeated(spark):
         check_keys(spark.createDataFrame([(1, 1), (1, 1)], "a int, b int"), ["a", "b"])
     with pytest.raises(ValueError):
         check_keys(spark.createDataFrame([(1, None)], "a int, b int"), ["a", "b"])
+
+
+def test_upsert_by_key_replaces_inserts_and_is_idempotent(spark, scratch):
+    import os
+
+    from farelane.operators.merge import upsert_by_key
+
+    path = os.path.join(scratch, "upsert-table")
+    base = spark.createDataFrame([(1, "a", 1), (2, "b", 1), (3, "c", 2)], "k int, v string, day int")
+    upsert_by_key(spark, path, base, ["k"], "day")
+    update = spark.createDataFrame([(2, "B", 1), (4, "d", 3)], "k int, v string, day int")
+    upsert_by_key(spark, path, update, ["k"], "day")
+    upsert_by_key(spark, path, update, ["k"], "day")
+    got = sorted((r.k, r.v, r.day) for r in spark.read.parquet(path).collect())
+    assert got == [(1, "a", 1), (2, "B", 1), (3, "c", 2), (4, "d", 3)]
+
+
+def test_unique_ids_are_fixed_once(spark):
+    from farelane.operators.ids import add_unique_id
+
+    df = add_unique_id(spark.range(1000).repartition(7), "rid")
+    first = {r.id: r.rid for r in df.collect()}
+    assert len(set(first.values())) == 1000
+    assert {r.id: r.rid for r in df.collect()} == first
+
+
+def test_vocabulary_round_trip_encodes_new_rows_the_same(spark):
+    from farelane.operators.encoding import vocabulary_frame, vocabulary_from_frame
+
+    train = spark.createDataFrame([("b",), ("a",), ("c",)], "s string")
+    vocab = vocabulary(train, ["s"])
+    again = vocabulary_from_frame(vocabulary_frame(spark, vocab))
+    assert again == vocab == {"s": ["a", "b", "c"]}
+    new = spark.createDataFrame([("c",), ("z",)], "s string")
+    rows = one_hot_encode(new, again).collect()
+    assert [tuple(r) for r in rows] == [(0, 0, 1), (0, 0, 0)]

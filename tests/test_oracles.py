@@ -33,6 +33,8 @@ CASES = [
     ("plans.demand", "point_in_time_zip_demand", "POINT_IN_TIME_ZIP_DEMAND_SQL"),
     ("plans.demand", "training_set_with_zip_demand", "TRAINING_SET_WITH_ZIP_DEMAND_SQL"),
     ("plans.demand", "upsert_zip_hour_demand", "UPSERT_ZIP_HOUR_DEMAND_SQL"),
+    ("plans.demand", "demand_lookup_coverage", "DEMAND_LOOKUP_COVERAGE_SQL"),
+    ("plans.featurize", "feature_freshness", "FEATURE_FRESHNESS_SQL"),
     ("plans.feed", "parse_feed_timestamps", "PARSE_FEED_TIMESTAMPS_SQL"),
     ("plans.feed", "ingest_trip_feed", "INGEST_TRIP_FEED_SQL"),
     ("plans.feed", "quarantine_feed_lines", "QUARANTINE_FEED_LINES_SQL"),
@@ -79,3 +81,14 @@ def test_matches_reference_sql(spark, duck, tables, case):
     if job == "fare_stump_by_distance" and tables.endswith("odd"):
         pytest.skip("trips without a distance have no stump prediction; checked in test_models")
     assert_same(getattr(m, job)(spark, tables), duck, getattr(m, sql))
+
+
+def test_training_distance_gate_fails_on_negative_distances(spark, sf001):
+    from farelane.operators.quality import QualityCheckFailed, assert_passed
+    from farelane.plans.trip_reports import check_train_distance_nonnegative
+
+    checks = check_train_distance_nonnegative(spark, sf001)
+    row = checks.first()
+    assert row.min_value < 0 and row.passed is False
+    with pytest.raises(QualityCheckFailed):
+        assert_passed(checks)
