@@ -84,9 +84,12 @@ def with_split(df: DataFrame, key: str, seed: int = 1) -> DataFrame:
     return df.withColumn("split", split_label(key, seed))
 
 
-def _partitions(df: DataFrame, rows: int) -> int:
-    sc = df.sparkSession.sparkContext
-    return max(1, min(rows // ROWS_PER_PARTITION + 1, sc.defaultParallelism * 4))
+def _partitions(df: DataFrame, rows: int, concurrent_fits: int) -> int:
+    """Enough partitions to keep every core busy while ``concurrent_fits`` fits share
+    the cluster, more when the data is large; capped at four waves of tasks."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    by_cores = max(1, cores // max(1, concurrent_fits))
+    return max(by_cores, min(rows // ROWS_PER_PARTITION + 1, cores * 4))
 
 
 class PreparedData:
@@ -96,13 +99,14 @@ class PreparedData:
     search) share one cached copy.
     """
 
-    def __init__(self, train: DataFrame, validation: DataFrame, features: list[str], label: str):
+    def __init__(self, train: DataFrame, validation: DataFrame, features: list[str], label: str,
+                 concurrent_fits: int = 1):
         self.features, self.label = list(features), label
         internal = [f"_in_{c}" for c in self.features]
         self.imputer = Imputer(inputCols=self.features, outputCols=internal, strategy="median").fit(train)
         self.assembler = VectorAssembler(inputCols=internal, outputCol=FEATURE_VECTOR)
         self.train_rows = train.count()
-        n = _partitions(train, self.train_rows)
+        n = _partitions(train, self.train_rows, concurrent_fits)
         self.train = self._vectors(train).repartition(n).persist(StorageLevel.MEMORY_AND_DISK)
         self.validation = self._vectors(validation).repartition(n).persist(StorageLevel.MEMORY_AND_DISK)
         self.train.count()
@@ -160,8 +164,9 @@ def mean_squared_error(scored: DataFrame, label: str, prediction: str = RAW_PRED
     return scored.where(F.col(label).isNotNull()).agg(F.avg(err)).first()[0]
 
 
-def prepare(train: DataFrame, validation: DataFrame, features: list[str], label: str) -> PreparedData:
-    return PreparedData(train, validation, features, label)
+def prepare(train: DataFrame, validation: DataFrame, features: list[str], label: str,
+            concurrent_fits: int = 1) -> PreparedData:
+    return PreparedData(train, validation, features, label, concurrent_fits)
 
 
 def predict(model: PipelineModel, df: DataFrame, output_col: str = "prediction") -> DataFrame:

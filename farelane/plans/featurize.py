@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farelane.functions.sqltext import utc_timestamps
 from farelane.functions.time import add_calendar_parts, calendar_part_columns, minutes_between
 from farelane.operators.asof import FeatureLookup, point_in_time_lookup
 from farelane.operators.ids import assign_ordered_ids
@@ -119,13 +120,16 @@ def featurize(
     use_utc(spark)
     derived = derive_features(with_trip_ids(trips))
     tables = {}
+    # Core, dropoff and pickup are projections of the same keyed rows: the
+    # keys are checked once, on core, and the other two reuse that check.
     for name, frame in (
         ("core", core_frame(derived)),
         ("dropoff", dropoff_frame(derived)),
         ("pickup", pickup_frame(derived)),
     ):
         tables[name] = create_feature_table(
-            spark, workspace, namespace, name, frame, [ID], [EVENT_TIME], DESCRIPTIONS[name]
+            spark, workspace, namespace, name, frame, [ID], [EVENT_TIME], DESCRIPTIONS[name],
+            keys_checked=name != "core",
         )
     core = spark.read.parquet(tables["core"].path)
     dropoff = spark.read.parquet(tables["dropoff"].path)
@@ -372,3 +376,13 @@ FEATURE_FRESHNESS_SQL = (
     "(epoch_us((SELECT max(tpep_dropoff_datetime) FROM trips)) - epoch_us(k.newest)) / 3600000000.0 AS lag_hours "
     "FROM (VALUES ('core'), ('dropoff'), ('pickup'), ('train')) AS t(table_name), k"
 )
+
+# Zoned timestamps as naive UTC values, the way Spark returns them.
+ASSIGN_TRIP_IDS_SQL = utc_timestamps(ASSIGN_TRIP_IDS_SQL, ["tpep_pickup_datetime", "tpep_dropoff_datetime"])
+CALENDAR_PARTS_SQL = utc_timestamps(CALENDAR_PARTS_SQL, ["tpep_pickup_datetime", "tpep_dropoff_datetime"])
+TRIP_MINUTES_SQL = utc_timestamps(TRIP_MINUTES_SQL, ["tpep_pickup_datetime", "tpep_dropoff_datetime"])
+CORE_FEATURE_TABLE_SQL = utc_timestamps(CORE_FEATURE_TABLE_SQL, ["datetime"])
+PICKUP_FEATURE_TABLE_SQL = utc_timestamps(PICKUP_FEATURE_TABLE_SQL, ["datetime"])
+DROPOFF_FEATURE_TABLE_SQL = utc_timestamps(DROPOFF_FEATURE_TABLE_SQL, ["datetime"])
+FEATURIZE_TRIPS_SQL = utc_timestamps(FEATURIZE_TRIPS_SQL, ["datetime"])
+FEATURE_FRESHNESS_SQL = utc_timestamps(FEATURE_FRESHNESS_SQL, ["newest_event_time", "newest_trip_time"])

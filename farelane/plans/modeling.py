@@ -185,7 +185,8 @@ def search(
     search_start = utcnow()
     fits = {}
     if todo:
-        data = prepare(p["train"], p["validation"], MODEL_FEATURES, LABEL)
+        data = prepare(p["train"], p["validation"], MODEL_FEATURES, LABEL,
+                       concurrent_fits=min(parallelism, len(todo)))
 
         def fit(trial: int, params: BoostParams):
             start = utcnow()

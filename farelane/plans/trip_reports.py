@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farelane.functions.sqltext import utc_timestamps
 from farelane.functions.time import minutes_between
 from farelane.operators.quality import check_min
 from farelane.operators.split import split_label
@@ -236,3 +237,7 @@ CHECK_TRAIN_DISTANCE_NONNEGATIVE_SQL = (
     "SELECT m AS min_value, coalesce(m >= 0, false) AS passed FROM (SELECT min(CASE WHEN isnan(trip_distance) "
     "THEN NULL ELSE trip_distance END) AS m FROM trips WHERE tpep_dropoff_datetime IS NOT NULL)"
 )
+
+# Zoned timestamps as naive UTC values, the way Spark returns them.
+DEDUPE_TRIPS_SQL = utc_timestamps(DEDUPE_TRIPS_SQL, ["tpep_pickup_datetime", "tpep_dropoff_datetime"])
+QUARANTINE_INVALID_TRIPS_SQL = utc_timestamps(QUARANTINE_INVALID_TRIPS_SQL, ["tpep_pickup_datetime", "tpep_dropoff_datetime"])

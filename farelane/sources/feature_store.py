@@ -75,10 +75,16 @@ def create_feature_table(
     timestamp_keys: Sequence[str],
     description: str,
     properties: dict[str, str] | None = None,
+    keys_checked: bool = False,
 ) -> FeatureTable:
-    """Validate keys, write (replacing any earlier version whole) and register."""
+    """Validate keys, write (replacing any earlier version whole) and register.
+
+    ``keys_checked`` skips the key check when the caller has already checked
+    exactly these key rows (for tables projected from one checked frame).
+    """
     keys = [*primary_keys, *timestamp_keys]
-    check_keys(df, keys)
+    if not keys_checked:
+        check_keys(df, keys)
     path = table_location(root, namespace, name)
     df.write.mode("overwrite").parquet(path)
     meta = {

@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farelane.functions.sqltext import utc_timestamps
 from farelane.sources.tables import read_table
 from farelane.tracking.params import typed_params
 
@@ -151,3 +152,7 @@ MODEL_VERSION_LINEAGE_SQL = (
     f"{_INT.format(c='r.params.max_depth')} AS max_depth, r.mean_squared_error, r.start_time "
     "FROM model_versions v LEFT JOIN runs r USING (run_id) LEFT JOIN experiments e ON e.experiment_id = r.experiment_id"
 )
+
+# Zoned timestamps as naive UTC values, the way Spark returns them.
+LATEST_READY_VERSION_PER_NAME_SQL = utc_timestamps(LATEST_READY_VERSION_PER_NAME_SQL, ["created_at"])
+MODEL_VERSION_LINEAGE_SQL = utc_timestamps(MODEL_VERSION_LINEAGE_SQL, ["start_time"])

@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from farelane.functions.sqltext import utc_timestamps
 from farelane.session import use_utc
 from farelane.sources.tables import read_table
 
@@ -236,3 +237,11 @@ STALE_RUNNING_RUNS_SQL = (
     "(epoch_us((SELECT max(start_time) FROM runs)) - epoch_us(start_time)) / 3600000000.0 AS hours_running "
     "FROM runs WHERE status = 'RUNNING' AND start_time < (SELECT max(start_time) FROM runs) - INTERVAL 24 HOUR"
 )
+
+# Zoned timestamps as naive UTC values, the way Spark returns them.
+RANK_EXPERIMENT_RUNS_SQL = utc_timestamps(RANK_EXPERIMENT_RUNS_SQL, ["start_time"])
+BEST_RECENT_RUN_SQL = utc_timestamps(BEST_RECENT_RUN_SQL, ["start_time"])
+BEST_RUN_PER_EXPERIMENT_SQL = utc_timestamps(BEST_RUN_PER_EXPERIMENT_SQL, ["start_time"])
+EXPERIMENT_LEADERBOARD_SQL = utc_timestamps(EXPERIMENT_LEADERBOARD_SQL, ["last_start"])
+SEARCH_SUMMARY_BY_PARENT_SQL = utc_timestamps(SEARCH_SUMMARY_BY_PARENT_SQL, ["first_start", "last_end"])
+STALE_RUNNING_RUNS_SQL = utc_timestamps(STALE_RUNNING_RUNS_SQL, ["start_time"])
