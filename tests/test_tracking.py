@@ -17,6 +17,8 @@ NOON = dt.datetime(2024, 1, 1, 12, 0)
 
 
 def _runs(spark):
+    # Run records made up for the test: a tie, a run on the cutoff, a parent
+    # without a metric and a NaN metric.
     def at(h, m=0):
         return dt.datetime(2024, 1, 1, h, m)
 
