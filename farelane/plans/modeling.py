@@ -251,11 +251,12 @@ def resume_hyperparameter_search(
 ) -> DataFrame:
     """Continue a stopped search under its parent run without repeating finished trials.
 
-    By default the most recently started search whose parent has fewer than
-    ``n_trials`` finished trials is resumed, in that search's own experiment.
+    By default the search closest to completion is resumed: the parent with the
+    most finished trials short of ``n_trials`` (the newest on ties), in its own
+    experiment.
     """
     store = open_store(spark, tables_dir, tracking_dir)
-    runs = store.runs()
+    runs = store.runs().persist()
     if parent_run_id is None:
         finished = runs.where(F.col("parent_run_id").isNotNull()).groupBy("parent_run_id").agg(
             F.count(F.when((F.col("status") == "FINISHED") & has_metric(), 1)).alias("finished")
@@ -265,11 +266,16 @@ def resume_hyperparameter_search(
         ).join(finished, "parent_run_id", "left").where(
             F.coalesce(F.col("finished"), F.lit(0)) < n_trials
         )
-        found = parents.orderBy(F.col("start_time").desc(), "parent_run_id").limit(1).collect()
+        found = (
+            parents.orderBy(F.coalesce(F.col("finished"), F.lit(0)).desc(), F.col("start_time").desc(),
+                            "parent_run_id")
+            .limit(1).collect()
+        )
         if not found:
             raise LookupError("no unfinished search to resume")
         parent_run_id = found[0][0]
     exp_row = runs.where(F.col("run_id") == parent_run_id).select("experiment_id").collect()
+    runs.unpersist()
     exps = store.experiments()
     name = (exps.where(F.col("experiment_id") == exp_row[0][0]).select("name").collect()
             if exp_row else [])
