@@ -361,7 +361,7 @@ def write_batch_predictions(
     """Write the batch-scored rows to ``<base>_<ISO run time with ':' as '.'>``, never overwriting."""
     base = base_path or f"{new_workspace(spark, 'batch-inference')}/fareprediction"
     when = run_time or dt.datetime.now()
-    folder = f"{base}_{when.isoformat()}".replace(":", ".")
+    folder = f"{base}_{when.isoformat().replace(':', '.')}"
     scored = batch_score_best_run(spark, tables_dir, tracking_dir, preview=0)
     scored.write.mode("errorifexists").parquet(folder)
     return spark.read.parquet(folder)

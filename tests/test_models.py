@@ -138,6 +138,9 @@ def test_batch_predictions_folder_is_time_suffixed_and_never_overwritten(spark,
     out = modeling.write_batch_predictions(spark, sf0001, tracking_dir=store_dir, base_path=base, run_time=when)
     folder = f"{base}_2024-05-06T07.08.09"
     assert os.path.isdir(folder)
+    uri_base = f"file:{os.path.join(scratch, 'batch-uri', 'fareprediction')}"
+    modeling.write_batch_predictions(spark, sf0001, tracking_dir=store_dir, base_path=uri_base, run_time=when)
+    assert os.path.isdir(os.path.join(scratch, "batch-uri", "fareprediction_2024-05-06T07.08.09"))
     assert out.columns[-1] == "predictions" and out.count() == modeling.model_input_frame(spark, sf0001).count()
     before = sorted(os.listdir(folder))
     with pytest.raises(Exception):
