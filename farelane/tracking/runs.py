@@ -179,6 +179,37 @@ def stale_running_runs(
     )
 
 
+def search_trial_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per search: trials, the most trials running at once, span and mean trial minutes.
+
+    Concurrency comes from a sweep over start (+1) and end (-1) events with a
+    running sum per search, so no pairs of trials are ever formed. A trial
+    without an end counts as running from its start on.
+    """
+    trials = read_table(spark, tables_dir, "runs").where(F.col("parent_run_id").isNotNull())
+    events = trials.select("parent_run_id", F.col("start_time").alias("t"), F.lit(1).alias("d")).unionByName(
+        trials.where(F.col("end_time").isNotNull()).select(
+            "parent_run_id", F.col("end_time").alias("t"), F.lit(-1).alias("d")
+        )
+    )
+    w = Window.partitionBy("parent_run_id").orderBy("t", "d").rowsBetween(Window.unboundedPreceding, 0)
+    peak = events.withColumn("running", F.sum("d").over(w)).groupBy("parent_run_id").agg(
+        F.max("running").cast("bigint").alias("max_concurrent")
+    )
+    minutes = (F.unix_micros("end_time") - F.unix_micros("start_time")) / F.lit(60_000_000.0)
+    spans = trials.groupBy("parent_run_id").agg(
+        F.count(F.lit(1)).alias("trials"),
+        F.min("start_time").alias("first_start"),
+        F.max("end_time").alias("_max_end"),
+        F.count(F.when(F.col("end_time").isNull(), 1)).alias("_open"),
+        F.avg(minutes).alias("mean_trial_minutes"),
+    )
+    return spans.join(peak, "parent_run_id").select(
+        "parent_run_id", "trials", "max_concurrent", "first_start",
+        F.when(F.col("_open") == 0, F.col("_max_end")).alias("last_end"), "mean_trial_minutes",
+    )
+
+
 # --- reference SQL (DuckDB) -----------------------------------------------------
 
 _VALID = "mean_squared_error IS NOT NULL AND NOT isnan(mean_squared_error)"
@@ -237,6 +268,19 @@ STALE_RUNNING_RUNS_SQL = (
     "(epoch_us((SELECT max(start_time) FROM runs)) - epoch_us(start_time)) / 3600000000.0 AS hours_running "
     "FROM runs WHERE status = 'RUNNING' AND start_time < (SELECT max(start_time) FROM runs) - INTERVAL 24 HOUR"
 )
+SEARCH_TRIAL_TIMELINE_SQL = (
+    "WITH t AS (SELECT * FROM runs WHERE parent_run_id IS NOT NULL), "
+    "e AS (SELECT parent_run_id, start_time AS ts, 1 AS d FROM t UNION ALL "
+    "SELECT parent_run_id, end_time, -1 FROM t WHERE end_time IS NOT NULL), "
+    "p AS (SELECT parent_run_id, max(running) AS max_concurrent FROM (SELECT parent_run_id, sum(d) OVER "
+    "(PARTITION BY parent_run_id ORDER BY ts, d ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running "
+    "FROM e) GROUP BY parent_run_id) "
+    "SELECT parent_run_id, count(*) AS trials, CAST(any_value(p.max_concurrent) AS BIGINT) AS max_concurrent, "
+    "min(start_time) AS first_start, CASE WHEN count(end_time) = count(*) THEN max(end_time) END AS last_end, "
+    "avg((epoch_us(end_time) - epoch_us(start_time)) / 60000000.0) AS mean_trial_minutes "
+    "FROM t JOIN p USING (parent_run_id) GROUP BY parent_run_id"
+)
+
 
 # Zoned timestamps as naive UTC values, the way Spark returns them.
 RANK_EXPERIMENT_RUNS_SQL = utc_timestamps(RANK_EXPERIMENT_RUNS_SQL, ["start_time"])
@@ -245,3 +289,4 @@ BEST_RUN_PER_EXPERIMENT_SQL = utc_timestamps(BEST_RUN_PER_EXPERIMENT_SQL, ["star
 EXPERIMENT_LEADERBOARD_SQL = utc_timestamps(EXPERIMENT_LEADERBOARD_SQL, ["last_start"])
 SEARCH_SUMMARY_BY_PARENT_SQL = utc_timestamps(SEARCH_SUMMARY_BY_PARENT_SQL, ["first_start", "last_end"])
 STALE_RUNNING_RUNS_SQL = utc_timestamps(STALE_RUNNING_RUNS_SQL, ["start_time"])
+SEARCH_TRIAL_TIMELINE_SQL = utc_timestamps(SEARCH_TRIAL_TIMELINE_SQL, ["first_start", "last_end"])
