@@ -103,3 +103,23 @@ def test_tracking_store_creates_experiment_once(spark, scratch):
     first = store.experiment("/Shared/x")
     assert store.experiment("/Shared/x") == first
     assert store.experiments().count() == 1
+
+
+def test_trial_timeline_sweep(spark, scratch):
+    from farelane.tracking.runs import search_trial_timeline
+
+    # Trial records made up for the test: back-to-back trials (an end and a
+    # start at the same moment do not overlap) and one trial that never ended.
+    def at(m):
+        return dt.datetime(2024, 1, 1, 10, m)
+
+    rows = [("t1", "p", at(0), at(10)), ("t2", "p", at(10), at(20)), ("t3", "p", at(5), None),
+            ("t4", "q", at(0), at(1))]
+    folder = os.path.join(scratch, "timeline-tables")
+    spark.createDataFrame(
+        [(r, 1, p, None, "FINISHED", s, e, None, 1.0, "u", None) for r, p, s, e in rows], RUNS_SCHEMA
+    ).write.parquet(os.path.join(folder, "runs.parquet"))
+    got = {r.parent_run_id: r for r in search_trial_timeline(spark, folder).collect()}
+    assert (got["p"].trials, got["p"].max_concurrent, got["p"].last_end) == (3, 2, None)
+    assert got["p"].mean_trial_minutes == 10.0
+    assert (got["q"].max_concurrent, got["q"].last_end) == (1, at(1))
