@@ -367,23 +367,41 @@ def write_batch_predictions(
     return spark.read.parquet(folder)
 
 
-def validation_mse_by_pickup_zip(
-    spark: SparkSession, tables_dir: str, tracking_dir: str | None = None, seed: int = 1
+def validation_error_by(
+    spark: SparkSession, tables_dir: str, tracking_dir: str | None, groups: list, seed: int = 1
 ) -> DataFrame:
-    """Validation error of the best run's model broken down by pickup zip."""
+    """Validation rows with a label, scored by the best run's model, grouped by ``groups``."""
     use_utc(spark)
     model = best_run_model(spark, tables_dir, tracking_dir)
     rows = with_split(labeled(model_input_frame(spark, tables_dir, keep_id=True), LABEL), ID, seed)
-    val = rows.where(F.col("split") == "validation")
-    scored = score(val, model)
+    scored = score(rows.where(F.col("split") == "validation"), model)
     err = F.col("prediction") - F.col(LABEL)
-    return scored.groupBy("pickup_zip").agg(
+    return scored.groupBy(*groups).agg(
         F.count(F.lit(1)).alias("rows"),
         F.avg(err * err).alias("mse"),
         F.avg(err).alias("mean_error"),
     )
 
 
+def validation_mse_by_pickup_zip(
+    spark: SparkSession, tables_dir: str, tracking_dir: str | None = None, seed: int = 1
+) -> DataFrame:
+    """Validation error of the best run's model broken down by pickup zip."""
+    return validation_error_by(spark, tables_dir, tracking_dir, ["pickup_zip"], seed)
+
+
+def validation_mse_by_pickup_month(
+    spark: SparkSession, tables_dir: str, tracking_dir: str | None = None, seed: int = 1
+) -> DataFrame:
+    """Validation error of the best run's model by pickup year and month, to see a model age."""
+    return validation_error_by(
+        spark, tables_dir, tracking_dir,
+        [F.col("tpep_pickup_datetime_year").alias("pickup_year"),
+         F.col("tpep_pickup_datetime_month").alias("pickup_month")],
+        seed,
+    )
+
+
 # --- registry-driven scoring --------------------------------------------------
 
 

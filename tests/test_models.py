@@ -146,3 +146,15 @@ def test_batch_predictions_folder_is_time_suffixed_and_never_overwritten(spark,
     with pytest.raises(Exception):
         modeling.write_batch_predictions(spark, sf0001, tracking_dir=store_dir, base_path=base, run_time=when)
     assert sorted(os.listdir(folder)) == before
+
+
+def test_validation_breakdowns_add_up(spark, sf0001, store_dir, trained):
+    by_zip = modeling.validation_mse_by_pickup_zip(spark, sf0001, tracking_dir=store_dir).collect()
+    by_month = modeling.validation_mse_by_pickup_month(spark, sf0001, tracking_dir=store_dir).collect()
+    rows = modeling.split_model_input(spark, sf0001).where(F.col("split") == "validation").count()
+    for parts in (by_zip, by_month):
+        assert sum(r.rows for r in parts) == rows
+        weighted = sum(r.rows * r.mse for r in parts) / rows
+        assert weighted == pytest.approx(
+            sum(r.rows * r.mse for r in by_zip) / rows, rel=1e-9
+        )
