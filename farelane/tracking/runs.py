@@ -210,6 +210,30 @@ def search_trial_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def trials_to_best(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per search: how many scored trials it ran and at which one (by start order) it
+    first reached its best validation MSE, to judge how many trials a search needs.
+
+    Trials are numbered per search by start time (then run id) with one window
+    per search, which is bounded by the search's trial count.
+    """
+    trials = read_table(spark, tables_dir, "runs").where(
+        F.col("parent_run_id").isNotNull() & has_metric()
+    )
+    w = Window.partitionBy("parent_run_id").orderBy("start_time", "run_id")
+    numbered = trials.withColumn("n", F.row_number().over(w))
+    per = numbered.groupBy("parent_run_id").agg(
+        F.count(F.lit(1)).alias("trials"),
+        F.min_by(F.struct("mean_squared_error", "n"), F.struct("mean_squared_error", "n")).alias("_b"),
+    )
+    return per.select(
+        "parent_run_id", "trials",
+        F.col("_b.mean_squared_error").alias("best_mse"),
+        F.col("_b.n").cast("bigint").alias("trials_to_best"),
+        (F.col("_b.n") / F.col("trials")).alias("share_of_trials"),
+    )
+
+
 # --- reference SQL (DuckDB) -----------------------------------------------------
 
 _VALID = "mean_squared_error IS NOT NULL AND NOT isnan(mean_squared_error)"
@@ -281,6 +305,14 @@ SEARCH_TRIAL_TIMELINE_SQL = (
     "FROM t JOIN p USING (parent_run_id) GROUP BY parent_run_id"
 )
 
+TRIALS_TO_BEST_SQL = (
+    "WITH t AS (SELECT *, row_number() OVER (PARTITION BY parent_run_id ORDER BY start_time, run_id) AS n "
+    f"FROM runs WHERE parent_run_id IS NOT NULL AND {_VALID}) "
+    "SELECT parent_run_id, count(*) AS trials, min(mean_squared_error) AS best_mse, "
+    "CAST(arg_min(n, (mean_squared_error, n)) AS BIGINT) AS trials_to_best, "
+    "arg_min(n, (mean_squared_error, n)) / count(*) AS share_of_trials FROM t GROUP BY parent_run_id"
+)
+
 
 # Zoned timestamps as naive UTC values, the way Spark returns them.
 RANK_EXPERIMENT_RUNS_SQL = utc_timestamps(RANK_EXPERIMENT_RUNS_SQL, ["start_time"])

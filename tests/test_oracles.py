@@ -49,6 +49,7 @@ CASES = [
     ("tracking.runs", "search_summary_by_parent", "SEARCH_SUMMARY_BY_PARENT_SQL"),
     ("tracking.runs", "stale_running_runs", "STALE_RUNNING_RUNS_SQL"),
     ("tracking.runs", "search_trial_timeline", "SEARCH_TRIAL_TIMELINE_SQL"),
+    ("tracking.runs", "trials_to_best", "TRIALS_TO_BEST_SQL"),
     ("tracking.params", "parse_run_params", "PARSE_RUN_PARAMS_SQL"),
     ("tracking.params", "run_signature_columns", "RUN_SIGNATURE_COLUMNS_SQL"),
     ("tracking.curves", "early_stopping_round", "EARLY_STOPPING_ROUND_SQL"),
