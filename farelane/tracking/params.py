@@ -56,6 +56,30 @@ def run_signature_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def search_space_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per search: how widely the tried parameters spread over the search space.
+
+    Ranges of the round budget and learning rate, the number of distinct tree
+    depths, and the spread of log learning rate; a narrow spread means the
+    proposals settled early. One partial aggregation per search.
+    """
+    trials = typed_params(
+        read_table(spark, tables_dir, "runs").where(
+            F.col("params").isNotNull() & F.col("parent_run_id").isNotNull()
+        )
+    )
+    lr = F.when(F.col("learning_rate") > 0, F.col("learning_rate"))
+    return trials.groupBy("parent_run_id").agg(
+        F.count(F.lit(1)).alias("trials"),
+        F.min("n_estimators").alias("min_n_estimators"),
+        F.max("n_estimators").alias("max_n_estimators"),
+        F.min("learning_rate").alias("min_learning_rate"),
+        F.max("learning_rate").alias("max_learning_rate"),
+        F.count_distinct("max_depth").alias("depths"),
+        F.stddev_pop(F.log(lr)).alias("log_lr_stddev"),
+    )
+
+
 # --- reference SQL (DuckDB) -----------------------------------------------------
 
 def _int_sql(c: str) -> str:
@@ -81,3 +105,13 @@ RUN_SIGNATURE_COLUMNS_SQL = (
     "SELECT run_id, TRY_CAST(json_extract_string(signature, '$.inputs') AS JSON)::STRUCT(name VARCHAR, type VARCHAR)[] AS arr "
     "FROM runs WHERE signature IS NOT NULL))"
 )
+
+SEARCH_SPACE_COVERAGE_SQL = (
+    "SELECT parent_run_id, count(*) AS trials, min(n_estimators) AS min_n_estimators, "
+    "max(n_estimators) AS max_n_estimators, min(learning_rate) AS min_learning_rate, "
+    "max(learning_rate) AS max_learning_rate, count(DISTINCT max_depth) AS depths, "
+    "stddev_pop(ln(CASE WHEN learning_rate > 0 THEN learning_rate END)) AS log_lr_stddev FROM ("
+    f"SELECT parent_run_id, {_int_sql('params.n_estimators')} AS n_estimators, "
+    f"{_dec_sql('params.learning_rate')} AS learning_rate, {_int_sql('params.max_depth')} AS max_depth "
+    "FROM runs WHERE params IS NOT NULL AND parent_run_id IS NOT NULL) GROUP BY parent_run_id"
+)

@@ -52,6 +52,7 @@ CASES = [
     ("tracking.runs", "trials_to_best", "TRIALS_TO_BEST_SQL"),
     ("tracking.params", "parse_run_params", "PARSE_RUN_PARAMS_SQL"),
     ("tracking.params", "run_signature_columns", "RUN_SIGNATURE_COLUMNS_SQL"),
+    ("tracking.params", "search_space_coverage", "SEARCH_SPACE_COVERAGE_SQL"),
     ("tracking.curves", "early_stopping_round", "EARLY_STOPPING_ROUND_SQL"),
     ("tracking.curves", "trial_curve_summary", "TRIAL_CURVE_SUMMARY_SQL"),
     ("tracking.curves", "search_budget_usage", "SEARCH_BUDGET_USAGE_SQL"),
