@@ -164,6 +164,22 @@ def approx_trip_minutes_percentiles(spark: SparkSession, tables_dir: str) -> Dat
     )
 
 
+def fare_per_mile_by_zip_pair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median fare per mile for each (pickup zip, dropoff zip), over trips with
+    a positive distance and a fare: the naive per-route baseline a fare model should beat.
+
+    A mergeable quantile sketch keeps memory per pair bounded even for a hot route.
+    """
+    trips = read_trips(spark, tables_dir).where(
+        (F.col("trip_distance") > 0) & _labeled() & ~F.isnan("trip_distance")
+    )
+    per_mile = F.col("fare_amount") / F.col("trip_distance")
+    return trips.groupBy("pickup_zip", "dropoff_zip").agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.percentile_approx(per_mile, 0.5, QUANTILE_ACCURACY).alias("median_fare_per_mile"),
+    )
+
+
 def split_train_val_test(spark: SparkSession, tables_dir: str, seed: int = 1) -> DataFrame:
     """Each ordered trip id assigned to train, validation or test (60/20/20)."""
     ids = with_trip_ids(read_trips(spark, tables_dir))
