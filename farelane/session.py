@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import atexit
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +32,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not found:
         # Unset: use the warehouse, the storage the cluster already shares for tables.
         warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        if warehouse.startswith(("/", "file:")) and not sc.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
         sc.setCheckpointDir(f"{warehouse}/_farelane_checkpoints")
         found = sc.getCheckpointDir()
     return found.rstrip("/")
@@ -41,14 +44,34 @@ def new_workspace(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/farelane/{label}-{uuid.uuid4().hex[:12]}"
 
 
+# Folders of intermediate copies that this process made and still has to remove.
+_copies: list[str] = []
+
+
+def remove_workspace(spark: SparkSession, path: str) -> None:
+    """Delete a folder that ``new_workspace`` named for this run."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+
+
+@atexit.register
+def remove_copies() -> None:
+    """Delete the intermediate copies of this process; frames that read them end with it."""
+    spark = SparkSession.getActiveSession()
+    while spark is not None and _copies:
+        remove_workspace(spark, _copies.pop())
+
+
 def materialize(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` once as parquet under the checkpoint root and read it back.
 
     This cuts lineage like ``checkpoint()``, but the copy is columnar and
-    compressed, so later readers prune columns and push filters into it.
+    compressed, so later readers prune columns and push filters into it. The
+    copy is removed when the process ends.
     """
     spark = df.sparkSession
-    path = f"{checkpoint_root(spark)}/farelane/materialized/{label}-{uuid.uuid4().hex[:12]}"
+    path = new_workspace(spark, f"materialized-{label}")
+    _copies.append(path)
     df.write.parquet(path)
     return spark.read.parquet(path)
 
@@ -57,12 +80,8 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
 PARTITION_BYTES = 256 * 1024 * 1024
 
 
-def partitions_for(df: DataFrame, minimum: int | None = None) -> int:
+def partitions_for(df: DataFrame, minimum: int | None = None, partition_bytes: int = PARTITION_BYTES) -> int:
     """Partition count for ``df`` from Catalyst's size estimate (no job runs)."""
-    spark = df.sparkSession
-    floor = minimum or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    try:
-        size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
-    except Exception:  # estimates are advisory; fall back to the session default
-        return floor
-    return max(floor, -(-size // PARTITION_BYTES))
+    floor = minimum or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return max(floor, -(-size // partition_bytes))
