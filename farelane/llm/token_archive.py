@@ -171,12 +171,8 @@ def open_shard(row) -> WaveletMatrix:
     return WaveletMatrix(row["doc_ends"][-1], list(row["zeros"]), [bytes(p) for p in row["planes"]])
 
 
-def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    """(doc_id, start, n_tokens, ids) per document of an archive.
-
-    ``start`` counts the ids of all documents before it, ``ids`` are
-    little-endian unsigned 32-bit integers.
-    """
+def read_documents(spark: SparkSession, path: str) -> DataFrame:
+    """(part, piece, doc_id, place, ids) per document of an archive, ``place`` being its start in the shard."""
     shards = spark.read.schema(ARCHIVE_SCHEMA).parquet(path)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -199,14 +195,24 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
                         ["part", "piece", "doc_id", "place", "ids"],
                     )
 
-    # One row per shard; the documents' own columns aren't read for it.
+    return shards.mapInArrow(run, "part int, piece int, doc_id long, place long, ids binary")
+
+
+def with_starts(documents: DataFrame, path: str) -> DataFrame:
+    """Replace the place within a shard by ``start``, the ids of all documents before.
+
+    Only one small row per shard is summed up. Drop ids that aren't needed
+    before this, so that they don't pass through the join.
+    """
+    shards = documents.sparkSession.read.schema(ARCHIVE_SCHEMA).parquet(path)
     before = Window.orderBy("part", "piece").rowsBetween(Window.unboundedPreceding, -1)
     offsets = shards.select("part", "piece", F.element_at("doc_ends", -1).alias("n")).select(
         "part", "piece", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset")
     )
-    documents = shards.mapInArrow(run, "part int, piece int, doc_id long, place long, ids binary")
-    return documents.join(offsets, ["part", "piece"]).select(
-        "doc_id", (F.col("offset") + F.col("place")).alias("start"), (F.length("ids") / 4).cast("long").alias("n_tokens"), "ids"
+    return (
+        documents.join(offsets, ["part", "piece"])
+        .withColumn("start", F.col("offset") + F.col("place"))
+        .drop("part", "piece", "place", "offset")
     )
 
 
@@ -214,7 +220,9 @@ def archived_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write every document's ids to an archive and return what the files say of each document."""
     path = new_workspace(spark, "token-archive")
     write_archive(read_table(spark, tables_dir, "documents"), path, tokenizer_path("word_bpe_49k.json"))
-    found = read_archive(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
-    found = found.checkpoint()
+    read = read_documents(spark, path).select(
+        "part", "piece", "doc_id", "place", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
+    )
+    found = with_starts(read, path).select("doc_id", "start", "n_tokens", "ids_crc32").checkpoint()
     remove_workspace(spark, path)
     return found

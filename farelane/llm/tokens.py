@@ -12,10 +12,13 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 # Words in the younger half of a worker's cache; the older half is as large.
-CACHED_WORDS = 400_000
+CACHED_WORDS = 600_000
 # Characters of text cut into words at once.
 STEP_CHARS = 1 << 20
 
+# New words encoded in one call.
+STEP_WORDS = 2048
+
 # White space as the tokenizers' own patterns see it.
 _SPACE = "\\t\\n\\x0b\\x0c\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 # Letters before a space or a mark that never joins them in one token.
@@ -38,6 +41,9 @@ class WordEncoder:
         self.tokenizer.encode_special_tokens = True
         keeps_spaces = bool(self.tokenizer.encode(" ", add_special_tokens=False).ids)
         self.words = (_WITH_SPACES if keeps_spaces else _WITHOUT_SPACES).findall
+        # A sign between words that is always a token of its own.
+        self.mark, self.between = ("\n", "\n") if keeps_spaces else ("|", " | ")
+        (self.mark_id,) = self.tokenizer.encode(self.mark, add_special_tokens=False).ids
         self.young: dict[str, bytes] = {}
         self.old: dict[str, bytes] = {}
 
@@ -62,11 +68,25 @@ class WordEncoder:
                 self.young[word] = self.old[word]
             else:
                 new.append(word)
-        if new:
-            for word, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-                self.young[word] = array("I", found.ids).tobytes()
+        plain = [word for word in new if self.mark not in word and not word.isspace()]
+        for at in range(0, len(plain), STEP_WORDS):
+            self._learn(plain[at : at + STEP_WORDS])
+        for word in set(new).difference(plain):
+            self.young[word] = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
         return [b"".join(map(self.young.__getitem__, words)) for words in pieces]
 
+    def _learn(self, words: list[str]) -> None:
+        """Encode many words in one call and cut the ids at the marks between them."""
+        ids = array("I", self.tokenizer.encode(self.between.join(words), add_special_tokens=False).ids)
+        found, start = ids.tobytes(), 0
+        for word in words:
+            try:
+                end = ids.index(self.mark_id, start)
+            except ValueError:
+                end = len(ids)
+            self.young[word] = found[4 * start : 4 * end]
+            start = end + 1
+
 
 @lru_cache(maxsize=2)
 def encoder(definition: str) -> WordEncoder:
