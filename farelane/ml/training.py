@@ -52,6 +52,8 @@ class BoostParams:
 
 @dataclass
 class FitResult:
+    """A fitted model and the validation curve up to the round at which patience stopped."""
+
     model: PipelineModel
     params: BoostParams
     best_iteration: int
@@ -86,10 +88,10 @@ def with_split(df: DataFrame, key: str, seed: int = 1) -> DataFrame:
 
 def _partitions(df: DataFrame, rows: int, concurrent_fits: int) -> int:
     """Enough partitions to keep every core busy while ``concurrent_fits`` fits share
-    the cluster, more when the data is large; capped at four waves of tasks."""
+    the cluster, and more when the data is large, so that a task's rows stay bounded."""
     cores = df.sparkSession.sparkContext.defaultParallelism
     by_cores = max(1, cores // max(1, concurrent_fits))
-    return max(by_cores, min(rows // ROWS_PER_PARTITION + 1, cores * 4))
+    return max(by_cores, rows // ROWS_PER_PARTITION + 1)
 
 
 class PreparedData:
@@ -145,7 +147,7 @@ class PreparedData:
             gbt_model = self.booster(params, budget, seed).fit(self.train)
             fitted += budget
             curve = list(gbt_model.evaluateEachIteration(self.validation, "squared"))
-            best, _, ran_out = patience_stop(curve, patience)
+            best, stop, ran_out = patience_stop(curve, patience)
             if ran_out or budget >= params.n_estimators:
                 break
             budget = min(params.n_estimators, budget * 2)
@@ -155,7 +157,7 @@ class PreparedData:
             fitted += rounds
         model = PipelineModel(stages=[self.imputer, self.assembler, gbt_model])
         mse = mean_squared_error(gbt_model.transform(self.validation), self.label)
-        return FitResult(model, params, rounds, mse, curve[:rounds], fitted)
+        return FitResult(model, params, rounds, mse, curve[: stop + 1], fitted)
 
 
 def mean_squared_error(scored: DataFrame, label: str, prediction: str = RAW_PREDICTION) -> float:

@@ -131,7 +131,11 @@ def _asof_group(
         struct_types.append(feats.schema[_struct_name(i)].dataType)
         feature_parts.append(feats)
 
-    label_side = labels.select(
+    # Label rows without a key or time find nothing. They skip the window, where
+    # all of them would meet in one task.
+    findable = F.col(label_ts).isNotNull() & _all_not_null([F.col(k) for k in keys])
+    unfindable = labels.where(~findable)
+    label_side = labels.where(findable).select(
         *[F.col(c) for c in label_cols],
         *[F.col(k).alias(key_alias[j]) for j, k in enumerate(keys)],
         F.col(label_ts).alias("_ts"),
@@ -190,7 +194,9 @@ def _asof_group(
         for f in lk.feature_names:
             name = lk.output_name(f)
             outputs.append(F.col(f"{_struct_name(i)}.{name}").alias(name))
-    return carried.select(*label_cols, *outputs)
+    found = carried.select(*label_cols, *outputs)
+    nothing = [F.lit(None).cast(found.schema[c].dataType).alias(c) for c in found.columns[len(label_cols) :]]
+    return found.unionAll(unfindable.select(*label_cols, *nothing))
 
 
 def _all_not_null(cols: list[Column]) -> Column:

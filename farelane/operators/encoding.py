@@ -3,7 +3,8 @@
 The vocabulary is computed once with one distributed scan (all columns
 unpivoted together), kept as a small table so scoring encodes new rows with the
 same columns, and applied as one projection of built-in ``CASE`` expressions.
-Its size is capped: one-hot columns are only sensible for bounded categories.
+For columns with many values, ``encode_vectors`` gives one sparse vector per
+column instead of one column per value.
 """
 
 from __future__ import annotations
@@ -11,11 +12,11 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import OneHotEncoder, StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_CATEGORIES = 1000
-
 
 def distinct_categories(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """(column_name, value, rows) for every distinct value of the listed columns, NULL included."""
@@ -24,12 +25,27 @@ def distinct_categories(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("rows"))
 
 
-def vocabulary(df: DataFrame, columns: Sequence[str], cap: int = MAX_CATEGORIES) -> dict[str, list[str]]:
-    """Sorted non-NULL values per column; fails when a column has more than ``cap``."""
+def fit_vector_encoder(df: DataFrame, columns: Sequence[str]) -> PipelineModel:
+    """An encoder of each column into one sparse 0/1 vector, ``<column>_vector``.
+
+    The saved model holds the vocabulary, in order of value, and encodes new
+    rows the same way; NULL and unseen values give a vector of zeros.
+    """
+    indexed = [f"{c}_index" for c in columns]
+    # Unseen values get the last index, which the encoder leaves out.
+    indexer = StringIndexer(inputCols=list(columns), outputCols=indexed, stringOrderType="alphabetAsc", handleInvalid="keep")
+    encoder = OneHotEncoder(inputCols=indexed, outputCols=[f"{c}_vector" for c in columns], dropLast=True)
+    return Pipeline(stages=[indexer, encoder]).fit(df)
+
+
+def encode_vectors(df: DataFrame, encoder: PipelineModel) -> DataFrame:
+    """``df`` with the encoder's vectors in place of the indexes it works with."""
+    return encoder.transform(df).drop(*encoder.stages[0].getOutputCols())
+
+
+def vocabulary(df: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
+    """Sorted non-NULL values per column."""
     cats = distinct_categories(df, columns).where(F.col("value").isNotNull())
-    sizes = cats.groupBy("column_name").count().where(F.col("count") > cap).limit(1).collect()
-    if sizes:
-        raise ValueError(f"{sizes[0][0]} has more than {cap} categories")
     rows = cats.select("column_name", "value").collect()
     vocab: dict[str, list[str]] = {c: [] for c in columns}
     for c, v in rows:

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import math
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
@@ -30,7 +31,8 @@ from farelane.ml.training import (
     prepare,
     with_split,
 )
-from farelane.operators.encoding import one_hot_encode, vocabulary, vocabulary_frame
+from farelane.operators.merge import path_exists
+from farelane.operators.encoding import encode_vectors, fit_vector_encoder, one_hot_encode, vocabulary
 from farelane.plans.featurize import (
     ID,
     LABEL,
@@ -44,7 +46,7 @@ from farelane.sources.tables import read_table, read_trips
 from farelane.tracking.params import typed_params
 from farelane.tracking.registry import ModelVersionNotFound, resolved_versions
 from farelane.tracking.runs import SEARCH_EXPERIMENT, has_metric, winner_order
-from farelane.tracking.store import TrackingStore, signature_json, stable_id, utcnow
+from farelane.tracking.store import TrackingStore, signature_json, stable_id, utc, utcnow
 
 log = logging.getLogger(__name__)
 
@@ -72,7 +74,9 @@ def open_store(spark: SparkSession, tables_dir: str, tracking_dir: str | None) -
     if tracking_dir:
         return TrackingStore(spark, tracking_dir)
     store = TrackingStore(spark, new_workspace(spark, "tracking"))
-    store.seed(read_table(spark, tables_dir, "experiments"), read_table(spark, tables_dir, "runs"))
+    store.seed(
+        read_table(spark, tables_dir, "experiments"), read_table(spark, tables_dir, "runs"), move_artifacts=True
+    )
     return store
 
 
@@ -163,68 +167,87 @@ def search(
     use_utc(spark)
     exp_id, location = store.experiment(experiment)
     parent = parent_run_id or stable_id("search", exp_id, seed, n_trials)
+    if store.runs().where(F.col("run_id") == parent).isEmpty():
+        store.log_runs([_run_row(parent, exp_id, None, "fare-regressor-search", None, None,
+                                 artifact_uri(location, parent), None, utcnow(), None, "RUNNING")])
+    best_round = store.metrics().where("key = 'validation-rmse'").groupBy("run_id").agg(
+        (F.min(F.struct("value", "step"))["step"] + 1).cast("int").alias("best_iteration")
+    )
     logged = (
         typed_params(store.runs().where(F.col("parent_run_id") == parent))
         .where((F.col("status") == "FINISHED") & has_metric())
+        .join(best_round, "run_id", "left")
         .orderBy("start_time", "run_id")
-        .select("run_id", "n_estimators", "learning_rate", "max_depth", "mean_squared_error")
+        .select("run_id", "n_estimators", "learning_rate", "max_depth", "mean_squared_error", "best_iteration")
         .collect()
     )
     history = [
         Observation(BoostParams(int(r[1]), float(r[2]), int(r[3])), float(r[4]))
         for r in logged if None not in (r[1], r[2], r[3])
     ]
-    done = {i + 1: r for i, r in enumerate(logged)}
-    todo = [t for t in range(1, n_trials + 1) if t not in done]
-    results: dict[int, tuple] = {
-        t: (r[0], r[1], r[2], r[3], r[4], None) for t, r in done.items()
-    }
+    # Trials of this search keep their numbers; others fill the free ones by start time.
+    numbers = {stable_id(parent, t): t for t in range(1, n_trials + 1)}
+    results = {numbers[r[0]]: tuple(r) for r in logged if r[0] in numbers}
+    free = [t for t in range(1, n_trials + 1) if t not in results]
+    results |= dict(zip(free, (tuple(r) for r in logged if r[0] not in numbers)))
+    todo = [t for t in range(1, n_trials + 1) if t not in results]
     rows = split_model_input(spark, tables_dir)
     p = parts(rows)
     sig = signature_json(rows.schema, MODEL_FEATURES)
-    search_start = utcnow()
-    fits = {}
     if todo:
         data = prepare(p["train"], p["validation"], MODEL_FEATURES, LABEL,
                        concurrent_fits=min(parallelism, len(todo)))
 
         def fit(trial: int, params: BoostParams):
-            start = utcnow()
-            res = data.fit(params, patience=patience, seed=1)
-            run_id = stable_id(parent, trial)
+            start, run_id = utcnow(), stable_id(parent, trial)
             uri = artifact_uri(location, run_id)
-            save_model(res.model, uri)
-            fits[trial] = res
-            row = _run_row(run_id, exp_id, parent, f"trial-{trial}", params,
-                           res.validation_mse, uri, sig, start, utcnow())
-            return res.validation_mse, (row, res)
-
-        def on_wave(outcomes):
-            store.log_runs([o.result[0] for o in outcomes])
-            store.log_curves({o.result[0]["run_id"]: [v ** 0.5 for v in o.result[1].curve]
-                              for o in outcomes})
-            for o in outcomes:
-                row, res = o.result
-                results[o.trial] = (row["run_id"], o.params.n_estimators, o.params.learning_rate,
-                                    o.params.max_depth, res.validation_mse, res.best_iteration)
-
-        run_waves(todo, history, fit, on_wave, parallelism, seed)
+            record = lambda mse, signature, end, status: store.log_runs([_run_row(
+                run_id, exp_id, parent, f"trial-{trial}", params, mse, uri, signature, start, end, status)])
+            record(None, None, None, "RUNNING")
+            try:
+                res = data.fit(params, patience=patience, seed=1)
+                save_model(res.model, uri)
+            except Exception:
+                log.exception("trial %d failed", trial)
+                record(None, None, utcnow(), "FAILED")
+                return math.inf, None
+            store.log_curves({run_id: [v ** 0.5 for v in res.curve]})
+            record(res.validation_mse, sig, utcnow(), "FINISHED")
+            results[trial] = (run_id, params.n_estimators, params.learning_rate, params.max_depth,
+                              res.validation_mse, res.best_iteration)
+            return res.validation_mse, res
+
+        run_waves(todo, history, fit, lambda outcomes: None, parallelism, seed)
         data.release()
-    if store.runs().where(F.col("run_id") == parent).limit(1).count() == 0:
-        store.log_runs([_run_row(parent, exp_id, None, "fare-regressor-search", None, None,
-                                 artifact_uri(location, parent), None, search_start, utcnow())])
-    out = spark.createDataFrame(
+    _report_winner(spark, store, results, p)
+    begun = store.runs().where(F.col("run_id") == parent).first()
+    if begun.status == "RUNNING":
+        store.log_runs([begun.asDict() | {"start_time": utc(begun.start_time), "end_time": utcnow(), "status": "FINISHED"}])
+    return spark.createDataFrame(
         [(t, *results[t]) for t in sorted(results)],
         "trial int, run_id string, n_estimators int, learning_rate double, max_depth int, "
         "validation_mse double, best_iteration int",
     )
-    if fits:
-        best_trial = min(fits, key=lambda t: fits[t].validation_mse)
-        test_mse = mean_squared_error(predict(fits[best_trial].model, p["test"], "_prediction"),
-                                      LABEL, "_prediction")
-        store.log_curves({results[best_trial][0]: [test_mse]}, key="test-mse")
-        log.info("search winner trial %d: test MSE %.4f", best_trial, test_mse)
-    return out
+
+
+def _report_winner(spark: SparkSession, store: TrackingStore, results: dict[int, tuple], p: dict[str, DataFrame]) -> None:
+    """Log the test MSE of the best of all trials, once per winner."""
+    known = [r for r in results.values() if None not in r[:5]]
+    if not known:
+        return
+    run_id, rounds, rate, depth, *_ = min(known, key=lambda r: (r[4], r[0]))
+    if not store.metrics().where((F.col("run_id") == run_id) & (F.col("key") == "test-mse")).isEmpty():
+        return
+    model_path = f"{store.runs().where(F.col('run_id') == run_id).first().artifact_uri}/model"
+    if path_exists(spark, model_path):
+        model = load_model(model_path)
+    else:  # a trial taken over from elsewhere without its model
+        data = prepare(p["train"], p["validation"], MODEL_FEATURES, LABEL)
+        model = data.fit(BoostParams(rounds, rate, depth)).model
+        data.release()
+    test_mse = mean_squared_error(predict(model, p["test"], "_prediction"), LABEL, "_prediction")
+    store.log_curves({run_id: [test_mse]}, key="test-mse")
+    log.info("search winner %s: test MSE %.4f", run_id, test_mse)
 
 
 def search_fare_hyperparameters(
@@ -557,12 +580,12 @@ def fare_stump_by_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def one_hot_trip_zips(spark: SparkSession, tables_dir: str, workspace: str | None = None) -> DataFrame:
-    """Trips with 0/1 columns per pickup and dropoff zip; the vocabulary is saved for scoring."""
+    """Trips with a sparse 0/1 vector per zip column; the encoder is saved for scoring."""
     trips = read_trips(spark, tables_dir)
-    vocab = vocabulary(trips, ["pickup_zip", "dropoff_zip"])
+    encoder = fit_vector_encoder(trips, ["pickup_zip", "dropoff_zip"])
     ws = workspace or new_workspace(spark, "encoding")
-    vocabulary_frame(spark, vocab).write.mode("overwrite").parquet(f"{ws}/zip_vocabulary")
-    return one_hot_encode(trips, vocab)
+    encoder.write().overwrite().save(f"{ws}/zip_encoder")
+    return encode_vectors(trips, encoder)
 
 
 def one_hot_run_status(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ or a heavily repeated row is combined inside each task before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farelane.functions.sqltext import utc_timestamps
@@ -164,6 +164,35 @@ def approx_trip_minutes_percentiles(spark: SparkSession, tables_dir: str) -> Dat
     )
 
 
+def fare_outliers_by_zip(spark: SparkSession, tables_dir: str, width: float = 3.0) -> DataFrame:
+    """Trips whose fare lies more than ``width`` interquartile ranges outside their pickup zip's quartiles.
+
+    Fares are counted per zip and value first, so exact quartiles need a
+    running sum over distinct fares only, however many trips a zip has. A NULL
+    zip is a zip of its own; NULL and NaN fares are left out.
+    """
+    use_utc(spark)
+    trips = read_trips(spark, tables_dir).where("fare_amount IS NOT NULL AND NOT isnan(fare_amount)")
+    by_fare = trips.groupBy("pickup_zip", "fare_amount").agg(F.count(F.lit(1)).alias("n"))
+    of_zip = Window.partitionBy("pickup_zip")
+    ranked = by_fare.select(
+        "pickup_zip",
+        "fare_amount",
+        F.sum("n").over(of_zip.orderBy("fare_amount")).alias("up_to"),
+        F.sum("n").over(of_zip).alias("total"),
+    )
+    at = lambda quarters: F.min(F.when(F.col("up_to") >= F.ceil(F.col("total") * quarters / 4), F.col("fare_amount")))
+    spread = (F.col("q3") - F.col("q1")) * width
+    bands = ranked.groupBy("pickup_zip").agg(at(1).alias("q1"), at(3).alias("q3")).select(
+        F.col("pickup_zip").alias("_zip"), (F.col("q1") - spread).alias("band_low"), (F.col("q3") + spread).alias("band_high")
+    )
+    return (
+        trips.join(bands, F.col("pickup_zip").eqNullSafe(F.col("_zip")))
+        .where("fare_amount < band_low OR fare_amount > band_high")
+        .drop("_zip")
+    )
+
+
 def fare_per_mile_by_zip_pair(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median fare per mile for each (pickup zip, dropoff zip), over trips with
     a positive distance and a fare: the naive per-route baseline a fare model should beat.
@@ -257,3 +286,22 @@ CHECK_TRAIN_DISTANCE_NONNEGATIVE_SQL = (
 # Zoned timestamps as naive UTC values, the way Spark returns them.
 DEDUPE_TRIPS_SQL = utc_timestamps(DEDUPE_TRIPS_SQL, ["tpep_pickup_datetime", "tpep_dropoff_datetime"])
 QUARANTINE_INVALID_TRIPS_SQL = utc_timestamps(QUARANTINE_INVALID_TRIPS_SQL, ["tpep_pickup_datetime", "tpep_dropoff_datetime"])
+
+FARE_OUTLIERS_BY_ZIP_SQL = """
+WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY pickup_zip ORDER BY fare_amount) AS place,
+         count(*) OVER (PARTITION BY pickup_zip) AS n
+  FROM trips WHERE fare_amount IS NOT NULL AND NOT isnan(fare_amount)
+), quartiles AS (
+  SELECT pickup_zip,
+         max(CASE WHEN place = ceil(n / 4.0) THEN fare_amount END) AS q1,
+         max(CASE WHEN place = ceil(3 * n / 4.0) THEN fare_amount END) AS q3
+  FROM ranked GROUP BY pickup_zip
+), bands AS (
+  SELECT pickup_zip AS zip, q1 - 3 * (q3 - q1) AS band_low, q3 + 3 * (q3 - q1) AS band_high FROM quartiles
+)
+SELECT tpep_pickup_datetime, tpep_dropoff_datetime, trip_distance, fare_amount, pickup_zip, dropoff_zip,
+       band_low, band_high
+FROM trips JOIN bands ON pickup_zip IS NOT DISTINCT FROM zip
+WHERE NOT isnan(fare_amount) AND (fare_amount < band_low OR fare_amount > band_high)
+"""

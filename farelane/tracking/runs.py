@@ -168,6 +168,8 @@ def stale_running_runs(
     runs = read_table(spark, tables_dir, "runs")
     if now is None:
         now = latest_start(runs)
+    if now is None:  # no runs at all
+        now = dt.datetime.fromtimestamp(0, dt.timezone.utc)
     now_col = F.lit(now).cast("timestamp")
     return runs.where(
         (F.col("status") == "RUNNING") & (F.col("start_time") < F.lit(now - age).cast("timestamp"))

@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import json
+import threading
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,7 +64,13 @@ def stable_id(*parts: object, digits: int = 32) -> str:
 
 
 def utcnow() -> dt.datetime:
-    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    """Now, with its time zone, so that Spark stores the instant wherever the driver runs."""
+    return dt.datetime.now(dt.timezone.utc)
+
+
+def utc(collected: dt.datetime) -> dt.datetime:
+    """A collected timestamp, which Spark gives in the driver's local time, with its time zone."""
+    return collected.astimezone(dt.timezone.utc)
 
 
 class TrackingStore:
@@ -72,6 +79,7 @@ class TrackingStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._writing = threading.Lock()  # trials end at the same time; appends take turns
 
     @property
     def experiments_path(self) -> str:
@@ -97,13 +105,40 @@ class TrackingStore:
         return self._read(self.experiments_path, EXPERIMENTS_SCHEMA)
 
     def runs(self) -> DataFrame:
-        return self._read(self.runs_path, RUNS_SCHEMA)
+        """Every run as last logged: a run is logged when it starts and again when it ends."""
+        fields = RUNS_SCHEMA.fieldNames()
+        ended = F.struct(F.col("end_time").isNotNull(), F.coalesce("end_time", "start_time"))
+        last = self._read(self.runs_path, RUNS_SCHEMA).groupBy("run_id").agg(
+            F.max_by(F.struct(*fields), ended).alias("run")
+        )
+        return last.select("run.*")
 
     def metrics(self) -> DataFrame:
         return self._read(self.metrics_path, METRICS_SCHEMA)
 
-    def seed(self, experiments: DataFrame, runs: DataFrame, metrics: DataFrame | None = None) -> None:
-        """Copy existing tracking tables into this store (distributed copy)."""
+    def seed(
+        self,
+        experiments: DataFrame,
+        runs: DataFrame,
+        metrics: DataFrame | None = None,
+        move_artifacts: bool = False,
+    ) -> None:
+        """Copy existing tracking tables into this store (distributed copy).
+
+        With ``move_artifacts`` the copies keep their models under this store's
+        root instead of the recorded locations, which only the original owns.
+        """
+        if move_artifacts:
+            moved = F.concat(F.lit(f"{self.root}/artifacts/"), F.col("experiment_id").cast("string"))
+            homes = experiments.select("experiment_id", F.col("artifact_location").alias("_home"))
+            below = F.expr("substring(artifact_uri, length(_home) + 1)")
+            runs = runs.join(homes, "experiment_id", "left").withColumn(
+                "artifact_uri",
+                F.when(F.col("artifact_uri").startswith(F.col("_home")), F.concat(moved, below)).otherwise(
+                    F.concat(moved, F.lit("/"), F.col("run_id"), F.lit("/artifacts"))
+                ),
+            )
+            experiments = experiments.withColumn("artifact_location", moved)
         experiments.select(*EXPERIMENTS_SCHEMA.fieldNames()).write.mode("append").parquet(
             self.experiments_path
         )
@@ -135,10 +170,11 @@ class TrackingStore:
         return exp_id, location
 
     def log_runs(self, rows: list[dict]) -> None:
-        """Append finished runs (one small write per batch of runs)."""
+        """Append runs as they are now; a later entry for the same run takes its place."""
         if rows:
             data = [tuple(r.get(f) for f in RUNS_SCHEMA.fieldNames()) for r in rows]
-            self.spark.createDataFrame(data, RUNS_SCHEMA).write.mode("append").parquet(self.runs_path)
+            with self._writing:
+                self.spark.createDataFrame(data, RUNS_SCHEMA).coalesce(1).write.mode("append").parquet(self.runs_path)
 
     def log_curves(self, curves: dict[str, list[float]], key: str = "validation-rmse") -> None:
         """Append per-round metric history; the curve of one run is bounded by its rounds."""
@@ -149,9 +185,10 @@ class TrackingStore:
             for step, v in enumerate(values)
         ]
         if data:
-            self.spark.createDataFrame(data, METRICS_SCHEMA).write.mode("append").parquet(
-                self.metrics_path
-            )
+            with self._writing:
+                self.spark.createDataFrame(data, METRICS_SCHEMA).coalesce(1).write.mode("append").parquet(
+                    self.metrics_path
+                )
 
 
 def signature_json(schema: StructType, columns: list[str], output: str = "prediction") -> str:

@@ -5,10 +5,11 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from farelane.ml.training import BoostParams
+from farelane.ml.training import BoostParams, mean_squared_error
 from farelane.plans import modeling
 from farelane.plans.featurize import LABEL
-from farelane.tracking.store import TrackingStore
+from farelane.tracking.curves import counted_curve, stopping_points
+from farelane.tracking.store import TrackingStore, stable_id
 
 
 @pytest.fixture(scope="module")
@@ -17,7 +18,7 @@ def store_dir(spark, sf0001, scratch):
     store = TrackingStore(spark, path)
     from farelane.sources.tables import read_table
 
-    store.seed(read_table(spark, sf0001, "experiments"), read_table(spark, sf0001, "runs"))
+    store.seed(read_table(spark, sf0001, "experiments"), read_table(spark, sf0001, "runs"), move_artifacts=True)
     return path
 
 
@@ -130,7 +131,7 @@ def test_gold_predictions_table(spark, sf0001, store_dir, registry_dir):
         )
 
 
-def test_batch_predictions_folder_is_time_suffixed_and_never_overwritten(spark, sf0001, store_dir, scratch):
+def test_batch_predictions_folder_is_time_suffixed_and_never_overwritten(spark, sf0001, store_dir, trained, scratch):
     import datetime as dt
 
     when = dt.datetime(2024, 5, 6, 7, 8, 9)
@@ -151,10 +152,52 @@ def test_batch_predictions_folder_is_time_suffixed_and_never_overwritten(spark,
 def test_validation_breakdowns_add_up(spark, sf0001, store_dir, trained):
     by_zip = modeling.validation_mse_by_pickup_zip(spark, sf0001, tracking_dir=store_dir).collect()
     by_month = modeling.validation_mse_by_pickup_month(spark, sf0001, tracking_dir=store_dir).collect()
-    rows = modeling.split_model_input(spark, sf0001).where(F.col("split") == "validation").count()
+    validation = modeling.split_model_input(spark, sf0001).where(F.col("split") == "validation")
+    rows = validation.count()
+    store = TrackingStore(spark, store_dir)
+    best = modeling.best_search_run(store.experiments(), store.runs())
+    scored = modeling.score(validation, modeling.load_model(f"{best['artifact_uri']}/model"))
+    overall = mean_squared_error(scored, LABEL, "prediction")
     for parts in (by_zip, by_month):
         assert sum(r.rows for r in parts) == rows
         weighted = sum(r.rows * r.mse for r in parts) / rows
-        assert weighted == pytest.approx(
-            sum(r.rows * r.mse for r in by_zip) / rows, rel=1e-9
-        )
+        assert weighted == pytest.approx(overall, rel=1e-9)
+
+
+def test_mean_squared_error_of_known_rows(spark):
+    rows = spark.createDataFrame([(1.0, 2.0), (5.0, 2.0), (None, 9.0)], "y double, p double")
+    assert mean_squared_error(rows, "y", "p") == 5.0
+
+
+def test_logged_curve_shows_where_patience_stopped(spark, sf0001, scratch):
+    store = TrackingStore(spark, os.path.join(scratch, "curve-store"))
+    params = BoostParams(n_estimators=12, learning_rate=1.0, max_depth=3)
+    run = modeling.train_fare_model(spark, sf0001, tracking_dir=store.root, params=params, patience=3).first()
+    found = stopping_points(counted_curve(store.metrics()), 3).first()
+    assert found.best_step + 1 == run.best_iteration
+    assert found.stop_step == min(11, found.best_step + 3)
+
+
+def test_search_stopped_midway_resumes_with_each_finished_trial_once(spark, sf0001, scratch, monkeypatch):
+    store = TrackingStore(spark, os.path.join(scratch, "stopped-store"))
+    save = modeling.save_model
+
+    def stop_at_second(model, uri):
+        if uri.split("/")[-2] == stable_id(parent(), 2):
+            raise KeyboardInterrupt
+        return save(model, uri)
+
+    def parent():
+        return store.runs().where("parent_run_id IS NULL").first().run_id
+
+    monkeypatch.setattr(modeling, "save_model", stop_at_second)
+    with pytest.raises(KeyboardInterrupt):
+        modeling.search(spark, sf0001, store, n_trials=2, parallelism=1, seed=3, patience=2)
+    records = {r.run_name: r.status for r in store.runs().collect()}
+    assert records == {"fare-regressor-search": "RUNNING", "trial-1": "FINISHED", "trial-2": "RUNNING"}
+    monkeypatch.setattr(modeling, "save_model", save)
+    trials = modeling.resume_hyperparameter_search(
+        spark, sf0001, tracking_dir=store.root, n_trials=2, parallelism=1, seed=3
+    ).collect()
+    assert sorted(r.run_id for r in trials) == sorted(stable_id(parent(), t) for t in (1, 2))
+    assert all(r.status == "FINISHED" for r in trials)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from farelane.functions.time import minutes_between, parse_timestamp
 from farelane.operators.asof import FeatureLookup, point_in_time_lookup
-from farelane.operators.encoding import distinct_categories, one_hot_encode, vocabulary
+from farelane.operators.encoding import distinct_categories, encode_vectors, fit_vector_encoder, one_hot_encode, vocabulary
 from farelane.operators.ids import assign_ordered_ids
 from farelane.operators.quality import QualityCheckFailed, assert_passed, check_min
 from farelane.operators.split import split_train_val_test
@@ -155,10 +155,22 @@ def test_one_hot_names_values_and_nulls(spark):
     assert all(sum(rows[i][c] for c in names) == 1 for i in range(1, 5))
 
 
-def test_vocabulary_cap(spark):
-    df = spark.range(50).select(F.col("id").cast("string").alias("c"))
-    with pytest.raises(ValueError):
-        vocabulary(df, ["c"], cap=10)
+def test_encoding_of_thousands_of_values(spark):
+    df = spark.range(5000).select(F.col("id").cast("string").alias("c"))
+    assert len(vocabulary(df, ["c"])["c"]) == 5000
+    encoder = fit_vector_encoder(df, ["c"])
+    new = spark.createDataFrame([("17",), ("unseen",), (None,)], "c string")
+    found = [r.c_vector for r in encode_vectors(new, encoder).collect()]
+    assert [(v.size, v.numNonzeros()) for v in found] == [(5000, 1), (5000, 0), (5000, 0)]
+
+
+def test_labels_without_a_key_skip_the_window(spark):
+    labels = spark.createDataFrame([(1, None, 5), (2, "a", 5), (3, "a", None)], "id int, k string, t int").withColumn(
+        "t", F.timestamp_seconds("t")
+    )
+    table = spark.createDataFrame([("a", 4, 9)], "k string, t int, x int").withColumn("t", F.timestamp_seconds("t"))
+    out = point_in_time_lookup(labels, [FeatureLookup(table, ["x"], ["k"], "t")])
+    assert sorted((r.id, r.x) for r in out.collect()) == [(1, None), (2, 9), (3, None)]
 
 
 def test_distinct_categories_counts_nulls(spark):

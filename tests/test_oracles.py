@@ -27,6 +27,7 @@ CASES = [
     ("plans.trip_reports", "label_statistics", "LABEL_STATISTICS_SQL"),
     ("plans.trip_reports", "zip_pair_summary", "ZIP_PAIR_SUMMARY_SQL"),
     ("plans.trip_reports", "trip_hour_profile", "TRIP_HOUR_PROFILE_SQL"),
+    ("plans.trip_reports", "fare_outliers_by_zip", "FARE_OUTLIERS_BY_ZIP_SQL"),
     ("plans.trip_reports", "distinct_zip_categories", "DISTINCT_ZIP_CATEGORIES_SQL"),
     ("plans.trip_reports", "split_train_val_test", "SPLIT_TRAIN_VAL_TEST_SQL"),
     ("plans.demand", "zip_hour_demand", "ZIP_HOUR_DEMAND_SQL"),
