@@ -80,8 +80,17 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
 PARTITION_BYTES = 256 * 1024 * 1024
 
 
+# Catalyst's size of a source that it knows nothing about is of this order.
+_UNKNOWN_BYTES = 1 << 62
+
+
 def partitions_for(df: DataFrame, minimum: int | None = None, partition_bytes: int = PARTITION_BYTES) -> int:
-    """Partition count for ``df`` from Catalyst's size estimate (no job runs)."""
+    """Partition count for ``df`` by the size of the sources it reads (no job runs).
+
+    Sources of unknown size don't count; the result is at least ``minimum``,
+    by default the session's shuffle partitions.
+    """
     floor = minimum or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return max(floor, -(-size // partition_bytes))
+    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = [int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size())]
+    return max(floor, -(-sum(s for s in sizes if s < _UNKNOWN_BYTES) // partition_bytes))
