@@ -90,7 +90,7 @@ class AdditiveModel:
 
 
 def _edges(column: np.ndarray, bins: int) -> np.ndarray:
-    return np.unique(np.quantile(column, np.linspace(0, 1, bins + 1)[1:-1]))
+    return np.unique(np.quantile(column, np.linspace(0, 1, bins + 1)[1:-1])) if len(column) else column
 
 
 def _stump(gradient: np.ndarray, weight: np.ndarray, depth: int = 2) -> np.ndarray:
