@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farelane.session import checkpoint_root
 from farelane.sources.tables import read_table
 
 # Leading words that lead to a leaf of the template tree, after the word count.
@@ -51,11 +52,14 @@ def drop_recurring_lines(
     that shuffle and are joined back by key, so a line that a third of all
     documents share is spread over many tasks.
     """
+    checkpoint_root(documents.sparkSession)
     lines = F.split(F.col(text_column), "\n")
     keyed = documents.select(F.col(id_column).alias("id"), F.posexplode(lines).alias("line", "content")).where(
         F.col("id").isNotNull()
     )
-    filled = keyed.select("id", "line", F.explode(template_keys(F.col("content"))).alias("template"))
+    # Saved once, as hashes: both uses below would else cut every line into words again.
+    hashed = keyed.select("id", "line", template_keys(F.col("content")).alias("templates"))
+    filled = hashed.checkpoint().select("id", "line", F.explode("templates").alias("template"))
     first = (
         filled.groupBy("template")
         .agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))

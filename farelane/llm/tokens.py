@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 # Words in the younger half of a worker's cache; the older half is as large.
-CACHED_WORDS = 600_000
+CACHED_WORDS = 900_000
 # Characters of text cut into words at once.
 STEP_CHARS = 1 << 20
 
@@ -25,6 +25,10 @@ _SPACE = "\\t\\n\\x0b\\x0c\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u2
 _LETTERS = f"[A-Za-zÀ-ÖØ-öø-ɏ]++(?![^{_SPACE}.,;:!?|*&$%#()\"])"
 _WITH_SPACES = re.compile(f" ?{_LETTERS}| ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 _WITHOUT_SPACES = re.compile(f"{_LETTERS}|[^{_SPACE}]+")
+# Texts that aren't simply cut at spaces: a space may belong to a longer run of white space, or a
+# character is white space to Python alone.
+_RUN_OF_SPACES = re.compile(f" (?![^{_SPACE}])")
+_SEPARATORS = re.compile("[\x1c-\x1f]")
 
 
 class WordEncoder:
@@ -40,13 +44,21 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
         keeps_spaces = bool(self.tokenizer.encode(" ", add_special_tokens=False).ids)
-        self.words = (_WITH_SPACES if keeps_spaces else _WITHOUT_SPACES).findall
+        self.words = self._spaced_words if keeps_spaces else self._bare_words
+        self.parts = (_WITH_SPACES if keeps_spaces else _WITHOUT_SPACES).findall
         # A sign between words that is always a token of its own.
         self.mark, self.between = ("\n", "\n") if keeps_spaces else ("|", " | ")
         (self.mark_id,) = self.tokenizer.encode(self.mark, add_special_tokens=False).ids
         self.young: dict[str, bytes] = {}
         self.old: dict[str, bytes] = {}
 
+    def _spaced_words(self, text: str) -> list[str]:
+        """Words with the space before them."""
+        return self.parts(text) if "\0" in text or _RUN_OF_SPACES.search(text) else text.replace(" ", "\0 ").split("\0")
+
+    def _bare_words(self, text: str) -> list[str]:
+        return self.parts(text) if _SEPARATORS.search(text) else text.split()
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers; NULL is an empty text."""
         out, group, size = [], [], 0
@@ -62,19 +74,28 @@ class WordEncoder:
         pieces = [self.words(text) for text in texts]
         if len(self.young) > CACHED_WORDS:
             self.young, self.old = {}, self.young
-        new = []
-        for word in set().union(*pieces).difference(self.young):
-            if word in self.old:
-                self.young[word] = self.old[word]
-            else:
-                new.append(word)
+        # A new word that ends in marks is put together from parts that may be known.
+        parts = {word: self.parts(word) for word in self._unknown(set().union(*pieces))}
+        new = self._unknown(set().union(*parts.values()))
         plain = [word for word in new if self.mark not in word and not word.isspace()]
         for at in range(0, len(plain), STEP_WORDS):
             self._learn(plain[at : at + STEP_WORDS])
         for word in set(new).difference(plain):
             self.young[word] = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+        for word, own in parts.items():
+            self.young[word] = b"".join(map(self.young.__getitem__, own))
         return [b"".join(map(self.young.__getitem__, words)) for words in pieces]
 
+    def _unknown(self, words: set[str]) -> list[str]:
+        """Words that neither half of the cache has; those of the older half move to the younger one."""
+        unknown = []
+        for word in words.difference(self.young):
+            if word in self.old:
+                self.young[word] = self.old[word]
+            else:
+                unknown.append(word)
+        return unknown
+
     def _learn(self, words: list[str]) -> None:
         """Encode many words in one call and cut the ids at the marks between them."""
         ids = array("I", self.tokenizer.encode(self.between.join(words), add_special_tokens=False).ids)
