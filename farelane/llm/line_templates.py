@@ -23,7 +23,7 @@ def template_keys(line: Column) -> Column:
     count as variable fields anywhere; besides, two lines of a leaf have a
     template in common when they differ within one of ``PARTS`` parts only.
     """
-    words = F.split(F.regexp_replace(F.lower(F.trim(line)), r"[^\s]*[0-9][^\s]*", "<*>"), r"\s+")
+    words = F.split(F.regexp_replace(F.lower(F.trim(line)), r"(?<!\S)[^\s0-9]*+[0-9]\S*+", "<*>"), r"\s+")
 
     def keys(entry: Column) -> Column:
         n = F.size(entry)
@@ -72,12 +72,18 @@ def drop_recurring_lines(
         .groupBy(F.col("id").alias(id_column))
         .agg(F.collect_set("line").alias("recurring_lines"))
     )
-    kept = F.filter(lines, lambda _, at: ~F.array_contains("recurring_lines", at))
+
+    def without_recurring(content: Column) -> Column:
+        places = F.array_except(F.sequence(F.lit(0), F.size(content) - 1), "recurring_lines")
+        return F.array_join(F.transform(places, lambda at: F.get(content, at)), "\n")
+
+    # Bound like the words above: the text is cut into lines once, and the work is linear in them.
+    kept = F.element_at(F.transform(F.array(lines), without_recurring), 1)
     found = documents.drop("n_lines", "n_dropped").join(recurring, id_column, "left")
     return found.select(
         *(
             F.when(F.col("recurring_lines").isNull(), F.col(text_column))
-            .otherwise(F.array_join(kept, "\n"))
+            .otherwise(kept)
             .alias(text_column)
             if name == text_column
             else F.col(name)
