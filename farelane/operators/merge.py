@@ -21,6 +21,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def mark(spark: SparkSession, path: str) -> None:
+    """Create an empty file, in one step, as a sign that the work before it is complete."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(p, True).close()
+
+
 def touched_partitions(rows: DataFrame, partition_col: str) -> list:
     """Distinct partition values of an update (few: one per day an update touches)."""
     return [r[0] for r in rows.select(partition_col).distinct().collect()]

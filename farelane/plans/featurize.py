@@ -18,7 +18,7 @@ from farelane.functions.time import add_calendar_parts, calendar_part_columns, m
 from farelane.operators.asof import FeatureLookup, point_in_time_lookup
 from farelane.operators.ids import assign_ordered_ids
 from farelane.session import new_workspace, use_utc
-from farelane.sources.feature_store import create_feature_table, describe_feature_tables
+from farelane.sources.feature_store import create_feature_table, describe_feature_tables, table_location
 from farelane.sources.tables import TRIP_COLUMNS, read_trips
 
 PICKUP = "tpep_pickup_datetime"
@@ -114,7 +114,7 @@ class FeaturizedTables:
 
 
 def featurize(
-    spark: SparkSession, trips: DataFrame, workspace: str, namespace: str = NAMESPACE
+    spark: SparkSession, trips: DataFrame, workspace: str, namespace: str = NAMESPACE, register: bool = True
 ) -> FeaturizedTables:
     """Write core, dropoff, pickup and train tables (replacing them whole) and the rejects."""
     use_utc(spark)
@@ -129,26 +129,24 @@ def featurize(
     ):
         tables[name] = create_feature_table(
             spark, workspace, namespace, name, frame, [ID], [EVENT_TIME], DESCRIPTIONS[name],
-            keys_checked=name != "core",
+            keys_checked=name != "core", register=register,
         )
     core = spark.read.parquet(tables["core"].path)
     dropoff = spark.read.parquet(tables["dropoff"].path)
     pickup = spark.read.parquet(tables["pickup"].path)
     train = build_training_set(core, dropoff, pickup)
     tables["train"] = create_feature_table(
-        spark, workspace, namespace, "train", train, [ID], [EVENT_TIME], DESCRIPTIONS["train"]
-    )
-    rejected = f"{workspace.rstrip('/')}/{namespace}.db/rejected"
-    rejected_rows(derived).write.mode("overwrite").parquet(rejected)
-    return FeaturizedTables(
-        workspace,
-        namespace,
-        tables["core"].path,
-        tables["dropoff"].path,
-        tables["pickup"].path,
-        tables["train"].path,
-        rejected,
+        spark, workspace, namespace, "train", train, [ID], [EVENT_TIME], DESCRIPTIONS["train"], register=register
     )
+    found = tables_saved_in(workspace, namespace)
+    rejected_rows(derived).write.mode("overwrite").parquet(found.rejected)
+    return found
+
+
+def tables_saved_in(workspace: str, namespace: str = NAMESPACE) -> FeaturizedTables:
+    """Where an earlier featurization with this workspace left its tables."""
+    names = ("core", "dropoff", "pickup", "train", "rejected")
+    return FeaturizedTables(workspace, namespace, *(table_location(workspace, namespace, name) for name in names))
 
 
 def featurize_tables(
@@ -158,6 +156,14 @@ def featurize_tables(
     return featurize(spark, read_trips(spark, tables_dir), ws, namespace)
 
 
+def tables_to_check(spark: SparkSession, tables_dir: str, saved: str | None) -> FeaturizedTables:
+    """The feature tables saved in workspace ``saved``, or new ones that the catalog doesn't list."""
+    use_utc(spark)
+    if saved:
+        return tables_saved_in(saved)
+    return featurize(spark, read_trips(spark, tables_dir), new_workspace(spark, "featurize"), register=False)
+
+
 # --- jobs -------------------------------------------------------------------
 
 
@@ -210,9 +216,9 @@ def pickup_feature_table(spark: SparkSession, tables_dir: str, workspace: str |
     return _write_one(spark, tables_dir, "pickup", pickup_frame, workspace)
 
 
-def describe_feature_tables_job(spark: SparkSession, tables_dir: str, workspace: str | None = None) -> DataFrame:
-    """Featurize, then list the four tables as a new session reopens them from storage."""
-    t = featurize_tables(spark, tables_dir, workspace)
+def describe_feature_tables_job(spark: SparkSession, tables_dir: str, saved: str | None = None) -> DataFrame:
+    """List the four tables of workspace ``saved``, or of a new featurization, as a new session reopens them."""
+    t = tables_to_check(spark, tables_dir, saved)
     return describe_feature_tables(spark, [t.core, t.dropoff, t.pickup, t.train])
 
 
@@ -245,19 +251,20 @@ def ids_agree(core: DataFrame, pickup: DataFrame, dropoff: DataFrame) -> DataFra
     )
 
 
-def feature_ids_agree(spark: SparkSession, tables_dir: str, workspace: str | None = None) -> DataFrame:
-    """Featurize, then check that core, pickup and dropoff hold exactly the same trip keys."""
-    t = featurize_tables(spark, tables_dir, workspace)
+def feature_ids_agree(spark: SparkSession, tables_dir: str, saved: str | None = None) -> DataFrame:
+    """Check that core, pickup and dropoff, saved earlier or made now, hold exactly the same trip keys."""
+    t = tables_to_check(spark, tables_dir, saved)
     return ids_agree(spark.read.parquet(t.core), spark.read.parquet(t.pickup), spark.read.parquet(t.dropoff))
 
 
-def feature_freshness(spark: SparkSession, tables_dir: str, workspace: str | None = None) -> DataFrame:
+def feature_freshness(spark: SparkSession, tables_dir: str, saved: str | None = None) -> DataFrame:
     """Newest event time of each featurization table and its lag behind the newest trip.
 
-    Run after featurization, it tells whether training would see current data.
-    Each table contributes one aggregate over its event-time column.
+    For tables saved earlier, in workspace ``saved``, it tells whether training
+    would see current data; without them, whether featurization loses the end of
+    the trips. Each table contributes one aggregate over its event-time column.
     """
-    t = featurize_tables(spark, tables_dir, workspace)
+    t = tables_to_check(spark, tables_dir, saved)
     newest_trip = read_trips(spark, tables_dir).agg(F.max(DROPOFF)).first()[0]
     parts = [
         spark.read.parquet(path).agg(
@@ -277,8 +284,13 @@ def feature_freshness(spark: SparkSession, tables_dir: str, workspace: str | Non
     )
 
 
-def model_input_frame(spark: SparkSession, tables_dir: str, keep_id: bool = False) -> DataFrame:
+def model_input_frame(
+    spark: SparkSession, tables_dir: str, keep_id: bool = False, saved: str | None = None
+) -> DataFrame:
+    """Label and features of every trip, from the train table of workspace ``saved`` or from raw trips."""
     use_utc(spark)
+    if saved:
+        return spark.read.parquet(tables_saved_in(saved).train).select(*([ID] if keep_id else []), *MODEL_INPUT)
     derived = derive_features(with_trip_ids(read_trips(spark, tables_dir)))
     train = build_training_set(core_frame(derived), dropoff_frame(derived), pickup_frame(derived))
     cols = ([ID] if keep_id else []) + MODEL_INPUT

@@ -39,6 +39,7 @@ from farelane.plans.featurize import (
     MODEL_FEATURES,
     MODEL_INPUT,
     featurize_tables,
+    tables_saved_in,
     model_input_frame,
 )
 from farelane.session import materialize, new_workspace, use_utc
@@ -59,9 +60,9 @@ PINNED_VERSION = 4
 # --- data -------------------------------------------------------------------
 
 
-def split_model_input(spark: SparkSession, tables_dir: str, seed: int = 1) -> DataFrame:
+def split_model_input(spark: SparkSession, tables_dir: str, seed: int = 1, saved: str | None = None) -> DataFrame:
     """Labeled model input with trip id and split; checkpointed so every part reads the same rows."""
-    rows = labeled(model_input_frame(spark, tables_dir, keep_id=True), LABEL)
+    rows = labeled(model_input_frame(spark, tables_dir, keep_id=True, saved=saved), LABEL)
     return materialize(with_split(rows, ID, seed), "model-input")
 
 
@@ -125,11 +126,15 @@ def train_fare_model(
     experiment: str = SEARCH_EXPERIMENT,
     seed: int = 1,
     patience: int = PATIENCE,
+    saved: str | None = None,
 ) -> DataFrame:
-    """Fit one boosted-tree regressor with patience and log it as a run."""
+    """Fit one boosted-tree regressor with patience and log it as a run.
+
+    ``saved`` names the workspace of an earlier featurization to train on.
+    """
     use_utc(spark)
     store = open_store(spark, tables_dir, tracking_dir)
-    rows = split_model_input(spark, tables_dir, seed)
+    rows = split_model_input(spark, tables_dir, seed, saved)
     p = parts(rows)
     counts = {k: v.count() for k, v in p.items()}
     data = prepare(p["train"], p["validation"], MODEL_FEATURES, LABEL)
@@ -363,12 +368,12 @@ def best_run_model(spark: SparkSession, tables_dir: str, tracking_dir: str | Non
 
 
 def batch_score_best_run(
-    spark: SparkSession, tables_dir: str, tracking_dir: str | None = None, preview: int = 20
+    spark: SparkSession, tables_dir: str, tracking_dir: str | None = None, preview: int = 20, saved: str | None = None
 ) -> DataFrame:
-    """Score the model input (keys excluded) with the all-time best run's model."""
+    """Score the model input (keys excluded), saved earlier or made now, with the all-time best run's model."""
     use_utc(spark)
     model = best_run_model(spark, tables_dir, tracking_dir)
-    scored = score(model_input_frame(spark, tables_dir), model, "predictions")
+    scored = score(model_input_frame(spark, tables_dir, saved=saved), model, "predictions")
     if preview:
         scored.show(preview)
     return scored
@@ -470,11 +475,15 @@ def materialize_gold_predictions(
     name: str = MODEL_NAME,
     version: int = PINNED_VERSION,
     workspace: str | None = None,
+    saved: str | None = None,
 ) -> DataFrame:
-    """Score the whole saved training table with a pinned version and publish it as gold."""
+    """Score a whole training table with a pinned version and publish it as gold.
+
+    The table is that of workspace ``saved``, or a new one made in ``workspace``.
+    """
     use_utc(spark)
     model, _ = pinned_model(spark, tables_dir, registry_dir, tracking_dir, name, version)
-    tables = featurize_tables(spark, tables_dir, workspace)
+    tables = tables_saved_in(saved) if saved else featurize_tables(spark, tables_dir, workspace)
     train = spark.read.parquet(tables.train)
     scored = score(train, model)
     return publish_predictions(spark, scored, f"{tables.workspace}/predictions", name, version,
@@ -601,10 +610,3 @@ FARE_STUMP_BY_DISTANCE_SQL = (
     "avg(fare_amount) OVER (PARTITION BY trip_distance > 3) AS prediction "
     "FROM trips WHERE fare_amount IS NOT NULL AND NOT isnan(fare_amount)"
 )
-
-ONE_HOT_RUN_STATUS_SQL = (
-    "SELECT run_id, "
-    + ", ".join(f"CASE WHEN status = '{s}' THEN 1 ELSE 0 END AS status_{s}"
-                for s in ("FAILED", "FINISHED", "KILLED", "RUNNING"))
-    + " FROM runs"
-)

@@ -13,7 +13,7 @@ from farelane.functions.sqltext import utc_timestamps
 from farelane.functions.time import minutes_between
 from farelane.operators.quality import check_min
 from farelane.operators.split import split_label
-from farelane.plans.featurize import DROPOFF, ID, PICKUP, featurize_tables, with_trip_ids
+from farelane.plans.featurize import DROPOFF, ID, PICKUP, tables_to_check, with_trip_ids
 from farelane.session import new_workspace, use_utc
 from farelane.sources.tables import TRIP_COLUMNS, read_trips
 
@@ -70,14 +70,14 @@ def check_min_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def check_train_distance_nonnegative(
-    spark: SparkSession, tables_dir: str, workspace: str | None = None
+    spark: SparkSession, tables_dir: str, saved: str | None = None
 ) -> DataFrame:
-    """Gate on the saved training table: its smallest trip distance is at least zero.
+    """Gate on the training table of workspace ``saved``, or a new one: no trip distance is below zero.
 
     Returns the check row; ``farelane.operators.quality.assert_passed`` turns a
     failed row into a failing test run.
     """
-    t = featurize_tables(spark, tables_dir, workspace)
+    t = tables_to_check(spark, tables_dir, saved)
     train = spark.read.parquet(t.train)
     return check_min(train, ["trip_distance"]).select("min_value", "passed")
 

@@ -76,9 +76,12 @@ def create_feature_table(
     description: str,
     properties: dict[str, str] | None = None,
     keys_checked: bool = False,
+    register: bool = True,
 ) -> FeatureTable:
     """Validate keys, write (replacing any earlier version whole) and register.
 
+    Without ``register`` the session catalog keeps what it has under the name.
+
     ``keys_checked`` skips the key check when the caller has already checked
     exactly these key rows (for tables projected from one checked frame).
     """
@@ -100,7 +103,8 @@ def create_feature_table(
     table = FeatureTable(
         namespace, name, path, tuple(primary_keys), tuple(timestamp_keys), description
     )
-    register_table(spark, table, properties)
+    if register:
+        register_table(spark, table, properties)
     return table
 
 

@@ -1,4 +1,4 @@
-"""Reading the project's parquet tables by name."""
+"""Reading the project's tables by name, from a folder of parquet tables or from the catalog."""
 
 from __future__ import annotations
 
@@ -28,7 +28,12 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Scan one table; Catalyst prunes columns and pushes filters into the scan."""
+    """Scan one table; Catalyst prunes columns and pushes filters into the scan.
+
+    ``tables_dir`` is a path, which holds a slash, or the name of a catalog database.
+    """
+    if "/" not in tables_dir:
+        return spark.table(f"{tables_dir}.{name}")
     return spark.read.parquet(table_path(tables_dir, name))
 
 

@@ -123,3 +123,15 @@ def test_trial_timeline_sweep(spark, scratch):
     assert (got["p"].trials, got["p"].max_concurrent, got["p"].last_end) == (3, 2, None)
     assert got["p"].mean_trial_minutes == 10.0
     assert (got["q"].max_concurrent, got["q"].last_end) == (1, at(1))
+
+
+def test_run_status_columns_hold_a_single_one(spark, sf001):
+    from farelane.plans.modeling import one_hot_run_status
+    from farelane.sources.tables import read_table
+
+    status = {r.run_id: r.status for r in read_table(spark, sf001, "runs").select("run_id", "status").collect()}
+    rows = [r.asDict() for r in one_hot_run_status(spark, sf001).collect()]
+    assert len(rows) == len(status) > 0
+    for row in rows:
+        ones = [column for column, value in row.items() if value == 1]
+        assert ones == [f"status_{status[row['run_id']]}"]
