@@ -12,29 +12,38 @@ from farelane.sources.tables import read_table
 DEPTH = 3
 # Parts of a line of which one may hold variable fields.
 PARTS = 4
-# Shorter lines recur by chance and are left alone.
+# Shorter lines may recur by chance: each missing word asks for one more document that shares the line.
 MIN_WORDS = 8
 
 
-def template_keys(line: Column) -> Column:
-    """Keys of the templates that a line fits, one for each part left open; none for a short line.
+def line_templates(line: Column) -> Column:
+    """The templates that a line fits: their ``keys``, and the ``sharers``, how many documents must have one.
 
     A line's leaf is its word count and its leading words. Words with digits
     count as variable fields anywhere; besides, two lines of a leaf have a
     template in common when they differ within one of ``PARTS`` parts only.
+    A line of fewer than ``MIN_WORDS`` words has one template, with no part
+    left open; without any fixed word, that is the line itself. Blank lines
+    separate paragraphs and have none.
     """
-    words = F.split(F.regexp_replace(F.lower(F.trim(line)), r"(?<!\S)[^\s0-9]*+[0-9]\S*+", "<*>"), r"\s+")
+    plain = F.lower(F.trim(line))
+    words = F.split(F.regexp_replace(plain, r"(?<!\S)[^\s0-9]*+[0-9]\S*+", "<*>"), r"\s+")
 
-    def keys(entry: Column) -> Column:
+    def templates(entry: Column) -> Column:
         n = F.size(entry)
         start = lambda part: F.floor(n * part / PARTS).cast("int") + 1
         parts = [F.xxhash64(F.slice(entry, start(p), start(p + 1) - start(p))) for p in range(PARTS)]
         leaf = [n, F.slice(entry, 1, DEPTH)]
-        templates = [F.xxhash64(*leaf, F.lit(p), *parts[:p], *parts[p + 1 :]) for p in range(PARTS)]
-        return F.when(n >= MIN_WORDS, F.array(*templates))
+        long = F.array(*(F.xxhash64(*leaf, F.lit(p), *parts[:p], *parts[p + 1 :]) for p in range(PARTS)))
+        fixed = F.exists(entry, lambda word: word != "<*>")
+        short = F.array(F.when(fixed, F.xxhash64(n, entry)).otherwise(F.xxhash64(n, plain)))
+        return F.struct(
+            F.greatest(F.lit(2), 2 + MIN_WORDS - n).alias("sharers"),
+            F.when(n >= MIN_WORDS, long).when(plain.rlike(r"\S"), short).alias("keys"),
+        )
 
     # A one-element array binds the words, so that they are split once.
-    return F.element_at(F.transform(F.array(words), keys), 1)
+    return F.element_at(F.transform(F.array(words), templates), 1)
 
 
 def drop_recurring_lines(
@@ -43,14 +52,14 @@ def drop_recurring_lines(
     """``documents`` without the lines whose template occurs in a document with a smaller id.
 
     The first document of a template keeps its lines, and lines repeated
-    within one document only stay. All columns are kept and two are added:
+    within one document only stay, as do short lines that few documents share. All columns are kept and two are added:
     ``n_lines`` and ``n_dropped``. A text that loses no line is unchanged; a
     NULL text stays NULL, with no lines. Rows with the same id count as one
     document; rows without an id are kept as they are.
 
-    Only hashes of lines are shuffled to find templates. Minima combine before
-    that shuffle and are joined back by key, so a line that a third of all
-    documents share is spread over many tasks.
+    Only hashes of lines are shuffled to find templates. Minima and counts
+    combine before that shuffle and are joined back by key, so a line that a
+    third of all documents share is spread over many tasks.
     """
     checkpoint_root(documents.sparkSession)
     lines = F.split(F.col(text_column), "\n")
@@ -58,16 +67,26 @@ def drop_recurring_lines(
         F.col("id").isNotNull()
     )
     # Saved once, as hashes: both uses below would else cut every line into words again.
-    hashed = keyed.select("id", "line", template_keys(F.col("content")).alias("templates"))
-    filled = hashed.checkpoint().select("id", "line", F.explode("templates").alias("template"))
+    hashed = keyed.select("id", "line", line_templates(F.col("content")).alias("templates"))
+    filled = hashed.checkpoint().select("id", "line", "templates.sharers", F.explode("templates.keys").alias("template"))
     first = (
-        filled.groupBy("template")
+        filled.where("sharers = 2")
+        .groupBy("template")
         .agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
         .where("first_id < last_id")
         .drop("last_id")
     )
+    first_of_short = (
+        filled.where("sharers > 2")
+        .select("template", "sharers", "id")
+        .distinct()
+        .groupBy("template", "sharers")
+        .agg(F.min("id").alias("first_id"), F.count("*").alias("documents"))
+        .where("documents >= sharers")
+        .select("template", "first_id")
+    )
     recurring = (
-        filled.join(first, "template")
+        filled.join(first.union(first_of_short), "template")
         .where("first_id < id")
         .groupBy(F.col("id").alias(id_column))
         .agg(F.collect_set("line").alias("recurring_lines"))
