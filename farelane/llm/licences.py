@@ -1,7 +1,8 @@
-"""Licence scans: a trained paragraph classifier, confirmed against notices of the licence it names."""
+"""Licence scans: a trained classifier of lines and wrapped passages, confirmed against notices of the licence it names."""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -12,39 +13,50 @@ from pyspark.sql import functions as F
 from farelane.llm.words import hash_words, mix, plain_words
 from farelane.sources.tables import read_table
 
-# Short notices by which works name their licence.
+# Notices by which works name their licence: short ones, usual file headers and the paragraphs that grant it.
 NOTICES = {
     "apache-2.0": (
         "Licensed under the Apache License, Version 2.0.",
         "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with the License.",
         "This project is released under the Apache 2.0 license.",
+        "Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an AS IS BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language governing permissions and limitations under the License.",
     ),
     "mit": (
         "Released under the MIT License.",
         "This software is licensed under the terms of the MIT license.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files, to deal in the Software without restriction.",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the Software), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:",
     ),
     "gpl": (
         "This work is licensed under the GNU General Public License, version 3.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License.",
         "Distributed under the GPL v3 license.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+        "You should have received a copy of the GNU General Public License along with this program.",
     ),
     "lgpl": (
         "This library is licensed under the GNU Lesser General Public License, version 2.1.",
         "You can redistribute it and/or modify it under the terms of the GNU Lesser General Public License.",
+        "This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 2.1 of the License, or (at your option) any later version.",
+        "You should have received a copy of the GNU Lesser General Public License along with this library.",
     ),
     "agpl": (
         "This work is licensed under the GNU Affero General Public License, version 3.",
         "You can redistribute it and/or modify it under the terms of the GNU Affero General Public License.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+        "You should have received a copy of the GNU Affero General Public License along with this program.",
     ),
     "bsd": (
         "Released under the BSD 3-Clause License.",
         "Use of this source code is governed by a BSD-style license.",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met.",
+        "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.",
+        "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.",
     ),
     "mpl-2.0": (
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
         "Licensed under the Mozilla Public License 2.0.",
+        "If a copy of the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.",
     ),
     "cc-by": (
         "Licensed under CC BY 4.0.",
@@ -67,6 +79,25 @@ NOTICES = {
 }
 UNKNOWN = "unknown"
 
+# SPDX tags state their licences by identifier.
+TAG = re.compile(
+    rb"(?i)\bSPDX-License-Identifier:[ \t]*(\(*[a-z0-9][a-z0-9.+-]*\)*(?:[ \t]+(?-i:OR|AND|WITH)[ \t]+\(*[a-z0-9][a-z0-9.+-]*\)*)*)"
+)
+IDENTIFIERS = {
+    "apache-2.0": r"apache-2\.0", "mit": r"mit(-0)?", "gpl": r"gpl-.*", "lgpl": r"lgpl-.*", "agpl": r"agpl-.*",
+    "bsd": r"0bsd|bsd-.*", "mpl-2.0": r"mpl-2\.0.*", "cc-by": r"cc-by-\d.*", "cc-by-sa": r"cc-by-sa-\d.*",
+    "cc-by-nc": r"cc-by-nc-\d.*", "public-domain": r"cc0-.*|unlicense|cc-pddc",
+}
+
+# Every notice holds one of these words; a passage reaches REACH words beyond them.
+MARKS = frozenset(
+    b"license licence licensed licenced copyright rights domain redistribute redistribution redistributions "
+    b"permission permit gnu mozilla mpl cc cc0 reproduced software sublicense conditions disclaimer distribution".split()
+)
+# A name that goes on in the next line: "GNU / Lesser", "Attribution- / NonCommercial".
+CUT_NAMES = frozenset((b"gnu", b"attribution"))
+REACH = 12
+
 # Hashed word n-grams of up to NGRAM words.
 BUCKETS, NGRAM = 1 << 15, 3
 # Paragraphs of the corpus that stand for text without a licence in training.
@@ -103,18 +134,57 @@ class LicenceClassifier:
         """
         rows = [ngrams(p) for p in paragraphs]
         found = []
-        for row, chances in zip(rows, self.probabilities(rows) if rows else ()):
+        for paragraph, row, chances in zip(paragraphs, rows, self.probabilities(rows) if rows else ()):
             best = int(np.argmax(chances))
             family, chance = self.classes[best], float(chances[best])
             if family == UNKNOWN:
                 found.append(None)
                 continue
+            if paragraph[-1] in CUT_NAMES:
+                found.append((UNKNOWN, chance))
+                continue
             held = max(np.isin(n, row, assume_unique=True).mean() for n in self.notices[family])
             # Little of any notice is prose that shares a word or two with one.
             found.append((family, chance) if held >= CONFIRM else (UNKNOWN, chance) if held >= CONFIRM / 2 and chance >= 0.5 else None)
         return found
 
 
+def tagged_families(line: bytes) -> set[str]:
+    """Families that a line's SPDX tags name; ``unknown`` for other identifiers."""
+    families = set()
+    for tag in TAG.findall(line):
+        licences = re.sub(r"\bWITH\s+[^\s()]+|\b(OR|AND)\b|[()]", " ", tag.decode()).lower().split()
+        for name in licences:
+            families.add(next((f for f, pattern in IDENTIFIERS.items() if re.fullmatch(pattern, name)), UNKNOWN))
+    return families
+
+
+def marked_passages(lines: list[list[bytes]]) -> Iterator[tuple[int, range, list[bytes]]]:
+    """(line of the first licence word, all lines, words) of what stands around licence words, read across line ends.
+
+    A passage stays within its paragraph, which ends at a line without words.
+    Lines that are a passage of their own are left out.
+    """
+    marked = [i for i, line in enumerate(lines) if not MARKS.isdisjoint(line)]
+    end = 0
+    for at in marked:
+        if at < end:
+            continue
+        start = end = at
+        while start and lines[start - 1]:
+            start -= 1
+        while end < len(lines) and lines[end]:
+            end += 1
+        words = [(word, i) for i in range(start, end) for word in lines[i]]
+        marks = [k for k, (word, _) in enumerate(words) if word in MARKS]
+        cuts = [0, *(k for k in range(1, len(marks)) if marks[k] - marks[k - 1] > 2 * REACH), len(marks)]
+        for a, b in zip(cuts, cuts[1:]):
+            first, last = marks[a], marks[b - 1]
+            passage, owners = zip(*words[max(0, first - REACH) : last + REACH + 1])
+            if list(passage) != lines[words[first][1]]:
+                yield words[first][1], range(owners[0], owners[-1] + 1), list(passage)
+
+
 def _softmax(scores: np.ndarray) -> np.ndarray:
     powers = np.exp(scores - scores.max(axis=1, keepdims=True))
     return powers / powers.sum(axis=1, keepdims=True)
@@ -185,10 +255,13 @@ def background_paragraphs(documents: DataFrame, limit: int = BACKGROUND, text_co
 def scan_licences(
     documents: DataFrame, classifier: LicenceClassifier, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """(id, licences) per document; ``licences`` lists line, family and probability of each licence paragraph.
+    """(id, licences) per document; ``licences`` lists line, family and probability of each licence notice.
 
-    Paragraphs are lines. A NULL, empty or blank text names no licence. Other
-    columns are ignored and repeated rows are scanned again.
+    Lines are judged alone, and so are passages around licence words: they find
+    notices that are wrapped over lines or stand within long ones, and are
+    listed by the line of their first licence word. SPDX tags are read as
+    stated. A NULL, empty or blank text names no licence. Other columns are
+    ignored and repeated rows are scanned again.
     """
     shared = documents.sparkSession.sparkContext.broadcast(classifier)
 
@@ -197,17 +270,34 @@ def scan_licences(
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
                 part = batch.slice(start, 256)
-                found: list[list] = [[] for _ in range(part.num_rows)]
                 places, paragraphs = [], []
+                found: list[dict] = [{} for _ in range(part.num_rows)]
                 for row, text in enumerate(part.column(1).cast(pa.binary()).to_pylist()):
-                    for line, content in enumerate((text or b"").split(b"\n")):
-                        if words := plain_words(content):
-                            places.append((row, line))
+                    contents = (text or b"").split(b"\n")
+                    lines = [plain_words(content) for content in contents]
+                    for line, words in enumerate(lines):
+                        if b"spdx" in words:
+                            found[row] |= {(line, family): 1.0 for family in tagged_families(contents[line])}
+                            words = lines[line] = plain_words(TAG.sub(b" ", contents[line]))
+                        if words:
+                            places.append((row, line, None))
                             paragraphs.append(words)
-                for (row, line), licence in zip(places, shared.value.classify(paragraphs)):
-                    if licence:
-                        found[row].append({"line": line, "family": licence[0], "probability": licence[1]})
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(found, kind)], [id_column, "licences"])
+                    for line, around, words in marked_passages(lines):
+                        places.append((row, line, around))
+                        paragraphs.append(words)
+                for (row, line, around), licence in zip(places, shared.value.classify(paragraphs)):
+                    if not licence or around and licence[0] == UNKNOWN:
+                        continue
+                    family, chance = licence
+                    if around:  # it settles what its lines alone left unknown
+                        for n in around:
+                            if found[row].get((n, UNKNOWN), 1.0) < 1.0:
+                                del found[row][n, UNKNOWN]
+                        if any((n, family) in found[row] for n in around):
+                            continue
+                    found[row].setdefault((line, family), chance)
+                listed = [[{"line": n, "family": f, "probability": p} for (n, f), p in sorted(x.items())] for x in found]
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(listed, kind)], [id_column, "licences"])
 
     source = documents.select(F.col(id_column).cast("long"), F.col(text_column).cast("string"))
     return source.mapInArrow(run, f"`{id_column}` long, licences array<struct<line:int,family:string,probability:double>>")
