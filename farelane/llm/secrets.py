@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import math
+import random
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -27,8 +30,10 @@ PATTERNS = (
 )
 NOVEL = "novel"
 
-# A string that may be a secret: no word of prose, as it has digits.
-_CANDIDATE = re.compile(r"(?<![\w+/=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{16,}(?![\w+/=-])", re.ASCII)
+# A string that may be a secret: no word of prose, as it has digits or five consonants in a row.
+_CANDIDATE = re.compile(
+    r"(?<![\w+/=-])(?=[A-Za-z+/_=-]*(?:[0-9]|[b-df-hj-np-tv-xzB-DF-HJ-NP-TV-XZ]{5}))[A-Za-z0-9+/_=-]{16,}(?![\w+/=-])", re.ASCII
+)
 _SENSITIVE = re.compile(r"key|secret|token|passw|credential|auth|private|bearer|signature", re.ASCII | re.IGNORECASE)
 # Names and values that stand next to secrets in code without being any.
 IDENTIFIERS = (
@@ -39,8 +44,10 @@ IDENTIFIERS = (
 )
 # Characters before a string that make its context, and around it that make its dictionary.
 NEAR, AROUND = 48, 2048
-# Compressed bytes per character from which a string is as good as random.
+# A string is as good as random from this share of the bytes that its characters take in random order.
 NOVELTY = 0.7
+# Bits of entropy below which a string counts as random only if it takes that share of a byte per character.
+LEAST_BITS = 48
 
 
 def novelty(candidate: str, surroundings: str) -> float:
@@ -52,6 +59,21 @@ def novelty(candidate: str, surroundings: str) -> float:
     return (len(pack.compress(candidate.encode())) - len(pack.compress(b""))) / len(candidate)
 
 
+def looks_random(candidate: str, surroundings: str) -> bool:
+    """Whether a string compresses hardly better than its own characters in random order.
+
+    Long strings over a small alphabet, such as hex, take less than a byte per character even if random.
+    """
+    found = novelty(candidate, surroundings)
+    if found >= NOVELTY:
+        return True
+    size = len(candidate)
+    if sum(n * math.log2(size / n) for n in Counter(candidate).values()) < LEAST_BITS:
+        return False
+    shuffled = "".join(random.Random(size).sample(candidate, size))
+    return found >= NOVELTY * min(1.0, novelty(shuffled, surroundings))
+
+
 def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
     """(kind, start, end) of every secret in a text, by start and then in the order of kinds."""
     text = text or ""
@@ -65,7 +87,7 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
         start, end = m.span()
         if _SENSITIVE.search(text, max(0, start - NEAR), start) and not any(a < end and start < b for a, _, _, b in found):
             around = text[max(0, start - AROUND) : start] + text[end : end + AROUND]
-            if novelty(m[0], around) >= NOVELTY:
+            if looks_random(m[0], around):
                 found.append((start, len(PATTERNS), NOVEL, end))
     return [(kind, start, end) for start, _, kind, end in sorted(found)]
 
@@ -74,8 +96,8 @@ def scan_secrets(documents: DataFrame, id_column: str = "doc_id", text_column: s
     """(id, secrets) per document; ``secrets`` lists kind, start and end in code points, end exclusive.
 
     Base kinds match from left to right without overlap within a kind. Kind
-    ``novel`` adds strings of at least 16 characters with a digit that follow
-    a sensitive word and stay incompressible next to the text around them. A
+    ``novel`` adds strings of at least 16 characters, other than words, that
+    follow a sensitive word and stay incompressible next to the text around them. A
     NULL or empty text has no secrets. Other columns are ignored.
     """
 
