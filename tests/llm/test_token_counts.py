@@ -48,8 +48,8 @@ def test_long_words_merge_as_short_ones(path, monkeypatch):
 
 
 def test_documents_over_the_limit(spark, tmp_path):
-    rows = [(1, "a b" * 511), (2, "a b" * 600), (3, None)]
+    rows = [(1, "a b " * 511), (2, "a b " * 600), (3, None)]
     spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
     found = {r.doc_id: r for r in token_counts.document_token_counts(spark, str(tmp_path)).collect()}
     assert all(r.over_limit == (r.n_tokens > 1024) for r in found.values())
-    assert tuple(found[3]) == (3, 0, 0, False) and found[2].over_limit and found[2].n_bytes == 1800
+    assert tuple(found[3]) == (3, 0, 0, False) and found[2].over_limit and found[2].n_bytes == 2400
