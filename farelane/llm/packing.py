@@ -14,8 +14,9 @@ from pyspark.sql.types import LongType, StructType
 from farelane.llm.tokens import encoder, share_tokenizer, tokenizer_path
 from farelane.sources.tables import read_table
 
-# Documents packed together; a group's pieces are held by one task.
-GROUP_DOCUMENTS = 8192
+# Pieces packed together, which one task holds, and the fewest bytes of text in a full piece.
+GROUP_PIECES = 16_384
+PIECE_BYTES = 1024
 
 
 class BinTree:
@@ -100,17 +101,22 @@ def pack(pieces: DataFrame, groups: int, capacity: int = 1024) -> DataFrame:
 
     Pieces are dealt to ``groups`` at random and each group is packed on its
     own, longest piece first, each into the first sequence with room. Other
-    columns are carried along. No pieces give no sequences.
+    columns are carried along, except earlier ones of the two names, which are
+    replaced. Repeated pieces each get a place. No pieces give no sequences.
     """
+    pieces = pieces.drop("sequence_id", "offset")
+    group_column = "_packing_group"
+    while group_column in pieces.columns:
+        group_column += "_"
 
     def packed(rows: pd.DataFrame) -> pd.DataFrame:
         bins, offsets = first_fit_decreasing(rows["length"].to_numpy(), capacity)
-        group = rows.pop("packing_group").to_numpy(np.int64)
+        group = rows.pop(group_column).to_numpy(np.int64)
         return rows.assign(sequence_id=(group << 32) + bins, offset=offsets)
 
     schema = StructType(list(pieces.schema.fields)).add("sequence_id", LongType()).add("offset", LongType())
-    dealt = pieces.withColumn("packing_group", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(groups)))
-    return dealt.groupBy("packing_group").applyInPandas(packed, schema)
+    dealt = pieces.withColumn(group_column, F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(groups)))
+    return dealt.groupBy(group_column).applyInPandas(packed, schema)
 
 
 def pack_documents(documents: DataFrame, tokenizer: str, capacity: int = 1024) -> DataFrame:
@@ -118,8 +124,10 @@ def pack_documents(documents: DataFrame, tokenizer: str, capacity: int = 1024) -
     return pack(token_pieces(documents, tokenizer, capacity=capacity), groups_for(documents), capacity)
 
 
-def groups_for(documents: DataFrame) -> int:
-    return documents.count() // GROUP_DOCUMENTS + 1
+def groups_for(documents: DataFrame, text_column: str = "text") -> int:
+    """So many groups that one task can hold the pieces of each, however long the documents are."""
+    size = F.coalesce(F.octet_length(F.col(text_column).cast("string")), F.lit(0))
+    return (documents.agg(F.sum(F.floor(size / PIECE_BYTES) + 1)).first()[0] or 0) // GROUP_PIECES + 1
 
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -139,8 +139,8 @@ def write_archive(
         part, piece = TaskContext.get().partitionId(), 0
         ids, texts, size = [], [], 0
         for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                rows = batch.slice(at, 256)
+            for at in range(0, batch.num_rows, 1024):
+                rows = batch.slice(at, 1024)
                 for doc_id, tokens in zip(rows.column(0).to_pylist(), encode(rows.column(1).to_pylist())):
                     if ids and size + len(tokens) // 4 >= SHARD_TOKENS:
                         yield _shard(part, piece, ids, texts)

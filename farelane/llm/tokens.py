@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from array import array
 from functools import lru_cache
 
+import numpy as np
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -14,7 +16,7 @@ from tokenizers import Tokenizer
 # Words in the younger half of a worker's cache; the older half is as large.
 CACHED_WORDS = 900_000
 # Characters of text cut into words at once.
-STEP_CHARS = 1 << 20
+STEP_CHARS = 1 << 22
 
 # New words encoded in one call.
 STEP_WORDS = 2048
@@ -29,26 +31,33 @@ _WITHOUT_SPACES = re.compile(f"{_LETTERS}|[^{_SPACE}]+")
 # character is white space to Python alone.
 _RUN_OF_SPACES = re.compile(f" (?![^{_SPACE}])")
 _SEPARATORS = re.compile("[\x1c-\x1f]")
+# Lines of nothing but a word of ASCII letters.
+_ASCII_LETTERS = re.compile("^ ?[A-Za-z]+$", re.MULTILINE)
 
 
 class WordEncoder:
     """Encodes texts word by word; a word is cut where no token ever crosses.
 
     The result equals encoding the whole text, but each distinct word is
-    encoded once while it stays in the cache. Strings that name special
-    tokens are ordinary text.
+    encoded once while it stays in the cache. A string that names a special
+    token gives that token, as is the tokenizer's default.
     """
 
     def __init__(self, definition: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
         keeps_spaces = bool(self.tokenizer.encode(" ", add_special_tokens=False).ids)
         self.words = self._spaced_words if keeps_spaces else self._bare_words
         self.parts = (_WITH_SPACES if keeps_spaces else _WITHOUT_SPACES).findall
         # A sign between words that is always a token of its own.
         self.mark, self.between = ("\n", "\n") if keeps_spaces else ("|", " | ")
         (self.mark_id,) = self.tokenizer.encode(self.mark, add_special_tokens=False).ids
+        found = json.loads(definition)
+        special = "|".join(re.escape(token["content"]) for token in found["added_tokens"])
+        self.special = re.compile(f"({special})" if special else "(?!)")
+        # The same vocabulary for words of ASCII letters, which need no rules for cutting or spelling.
+        cut = {"type": "CharDelimiterSplit", "delimiter": " "}
+        self.bare = Tokenizer.from_str(json.dumps(found | {"normalizer": None, "pre_tokenizer": cut, "added_tokens": []}))
         self.young: dict[str, bytes] = {}
         self.old: dict[str, bytes] = {}
 
@@ -59,6 +68,13 @@ class WordEncoder:
     def _bare_words(self, text: str) -> list[str]:
         return self.parts(text) if _SEPARATORS.search(text) else text.split()
 
+    def _cut(self, text: str) -> list[str]:
+        """Words of the text between special tokens, and the special tokens themselves."""
+        if not self.special.search(text):
+            return self.words(text)
+        between = self.special.split(text)
+        return [word for i, part in enumerate(between) if part for word in ([part] if i % 2 else self.words(part))]
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers; NULL is an empty text."""
         out, group, size = [], [], 0
@@ -71,42 +87,44 @@ class WordEncoder:
         return out + self._encode(group)
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        pieces = [self.words(text) for text in texts]
+        pieces = [self._cut(text) for text in texts]
         if len(self.young) > CACHED_WORDS:
             self.young, self.old = {}, self.young
         # A new word that ends in marks is put together from parts that may be known.
-        parts = {word: self.parts(word) for word in self._unknown(set().union(*pieces))}
-        new = self._unknown(set().union(*parts.values()))
-        plain = [word for word in new if self.mark not in word and not word.isspace()]
+        parts = {word: self.parts(word) for word in self._learn_letters(self._unknown(set().union(*pieces)))}
+        rest = self._learn_letters(self._unknown(set().union(*parts.values())))
+        plain = [word for word in rest if self.mark not in word and not word.isspace()]
         for at in range(0, len(plain), STEP_WORDS):
-            self._learn(plain[at : at + STEP_WORDS])
-        for word in set(new).difference(plain):
+            self._learn(plain[at : at + STEP_WORDS], self.tokenizer)
+        for word in rest.difference(plain):
             self.young[word] = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
         for word, own in parts.items():
             self.young[word] = b"".join(map(self.young.__getitem__, own))
         return [b"".join(map(self.young.__getitem__, words)) for words in pieces]
 
-    def _unknown(self, words: set[str]) -> list[str]:
+    def _unknown(self, words: set[str]) -> set[str]:
         """Words that neither half of the cache has; those of the older half move to the younger one."""
-        unknown = []
-        for word in words.difference(self.young):
-            if word in self.old:
-                self.young[word] = self.old[word]
-            else:
-                unknown.append(word)
-        return unknown
-
-    def _learn(self, words: list[str]) -> None:
+        missing = words.difference(self.young)
+        back = [word for word in missing if word in self.old] if self.old else []
+        self.young.update(zip(back, map(self.old.__getitem__, back)))
+        return missing.difference(back)
+
+    def _learn_letters(self, words: set[str]) -> set[str]:
+        """Encode the words of ASCII letters alone; returns the others."""
+        letters = _ASCII_LETTERS.findall("\n".join(words))
+        for at in range(0, len(letters), STEP_WORDS):
+            self._learn(letters[at : at + STEP_WORDS], self.bare)
+        return words.difference(letters)
+
+    def _learn(self, words: list[str], tokenizer: Tokenizer) -> None:
         """Encode many words in one call and cut the ids at the marks between them."""
-        ids = array("I", self.tokenizer.encode(self.between.join(words), add_special_tokens=False).ids)
-        found, start = ids.tobytes(), 0
-        for word in words:
-            try:
-                end = ids.index(self.mark_id, start)
-            except ValueError:
-                end = len(ids)
-            self.young[word] = found[4 * start : 4 * end]
-            start = end + 1
+        text = self.between.join(words)
+        if tokenizer is self.bare:  # spelt as in the vocabulary
+            text = text.replace(" ", "Ġ").replace("\n", " Ċ ") if self.mark == "\n" else text.lower()
+        ids = np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+        marks = np.flatnonzero(ids == self.mark_id) * 4
+        found = ids.tobytes()
+        self.young.update(zip(words, [found[a:b] for a, b in zip([0, *(marks + 4).tolist()], [*marks.tolist(), len(found)])]))
 
 
 @lru_cache(maxsize=2)
