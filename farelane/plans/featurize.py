@@ -323,14 +323,14 @@ _TRIP_TIME_SQL = (
     " - (60 * hour(" + _utc(PICKUP) + ") + minute(" + _utc(PICKUP) + ")) AS INTEGER)"
 )
 
-_ORDERED_IDS_SQL = (
+ORDERED_IDS_SQL = (
     "SELECT CAST(row_number() OVER (ORDER BY "
     + ", ".join(f"{c} ASC NULLS FIRST" for c in TRIP_COLUMNS)
     + ") - 1 AS BIGINT) AS trip_id, * FROM trips"
 )
 
 ASSIGN_TRIP_IDS_SQL = (
-    f"SELECT trip_id, {', '.join(TRIP_COLUMNS)} FROM ({_ORDERED_IDS_SQL})"
+    f"SELECT trip_id, {', '.join(TRIP_COLUMNS)} FROM ({ORDERED_IDS_SQL})"
 )
 
 TRIP_MINUTES_SQL = f"SELECT {PICKUP}, {DROPOFF}, {_TRIP_TIME_SQL} AS trip_time FROM trips"
@@ -339,11 +339,17 @@ CALENDAR_PARTS_SQL = (
     f"SELECT {', '.join(TRIP_COLUMNS)}, {_parts_sql(PICKUP)}, {_parts_sql(DROPOFF)} FROM trips"
 )
 
-_FEATURE_ROWS_SQL = (
-    f"SELECT trip_id, {DROPOFF} AS datetime, fare_amount, trip_distance, {_TRIP_TIME_SQL} AS trip_time, "
-    f"dropoff_zip, {_parts_sql(DROPOFF)}, pickup_zip, {_parts_sql(PICKUP)} "
-    f"FROM ({_ORDERED_IDS_SQL}) WHERE {DROPOFF} IS NOT NULL"
-)
+
+def feature_rows_sql(trips_with_ids: str) -> str:
+    """All keyed rows of a query over trips with ids, with their derived columns."""
+    return (
+        f"SELECT {DROPOFF} AS datetime, trip_id, fare_amount, trip_distance, {_TRIP_TIME_SQL} AS trip_time, "
+        f"dropoff_zip, {_parts_sql(DROPOFF)}, pickup_zip, {_parts_sql(PICKUP)} "
+        f"FROM ({trips_with_ids}) WHERE {DROPOFF} IS NOT NULL"
+    )
+
+
+_FEATURE_ROWS_SQL = feature_rows_sql(ORDERED_IDS_SQL)
 
 CORE_FEATURE_TABLE_SQL = (
     f"SELECT datetime, trip_id, fare_amount, trip_distance, trip_time FROM ({_FEATURE_ROWS_SQL})"

@@ -571,21 +571,22 @@ def compare_model_versions(
 def fare_stump_by_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One regression tree of depth 1 on 'distance over 3 miles', scoring every labeled trip.
 
-    A trip without a distance has no value for the split feature; it is kept
-    with a NULL ``long_trip`` and a NULL prediction and takes no part in the fit.
+    A trip without a distance (NULL or NaN) has no value for the split feature:
+    it takes no part in the fit and is given the mean fare of the trips that do.
     """
     trips = labeled(read_trips(spark, tables_dir), LABEL).select("trip_distance", LABEL)
-    rows = trips.withColumn("long_trip", F.col("trip_distance") > F.lit(3.0))
+    rows = trips.withColumn("long_trip", F.nanvl("trip_distance", F.lit(None).cast("double")) > F.lit(3.0))
+    known = rows.where(F.col("long_trip").isNotNull())
+    mean_fare = known.agg(F.avg(LABEL)).first()[0]
+    if mean_fare is None:
+        return rows.withColumn("prediction", F.lit(None).cast("double"))
     vec = VectorAssembler(inputCols=["_long"], outputCol="_f", handleInvalid="keep")
-    data = vec.transform(rows.withColumn("_long", F.col("long_trip").cast("double")))
+    vectors = lambda df: vec.transform(df.withColumn("_long", F.col("long_trip").cast("double")))
     tree = DecisionTreeRegressor(featuresCol="_f", labelCol=LABEL, predictionCol="_prediction",
                                  maxDepth=1, minInstancesPerNode=1, minInfoGain=0.0, seed=1)
-    model = tree.fit(data.where(F.col("long_trip").isNotNull()))
-    scored = model.transform(data)
-    return scored.select(
-        "trip_distance", LABEL, "long_trip",
-        F.when(F.col("long_trip").isNotNull(), F.col("_prediction")).alias("prediction"),
-    )
+    scored = tree.fit(vectors(known)).transform(vectors(rows))
+    prediction = F.when(F.col("long_trip").isNotNull(), F.col("_prediction")).otherwise(F.lit(mean_fare))
+    return scored.select("trip_distance", LABEL, "long_trip", prediction.alias("prediction"))
 
 
 def one_hot_trip_zips(spark: SparkSession, tables_dir: str, workspace: str | None = None) -> DataFrame:
@@ -605,8 +606,10 @@ def one_hot_run_status(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- reference SQL (DuckDB) -----------------------------------------------------
 
+_LONG_TRIP_SQL = "CASE WHEN isnan(trip_distance) THEN NULL ELSE trip_distance > 3 END"
 FARE_STUMP_BY_DISTANCE_SQL = (
-    "SELECT trip_distance, fare_amount, trip_distance > 3 AS long_trip, "
-    "avg(fare_amount) OVER (PARTITION BY trip_distance > 3) AS prediction "
-    "FROM trips WHERE fare_amount IS NOT NULL AND NOT isnan(fare_amount)"
+    "SELECT trip_distance, fare_amount, long_trip, CASE WHEN long_trip IS NULL "
+    "THEN avg(fare_amount) FILTER (long_trip IS NOT NULL) OVER () "
+    "ELSE avg(fare_amount) OVER (PARTITION BY long_trip) END AS prediction "
+    f"FROM (SELECT *, {_LONG_TRIP_SQL} AS long_trip FROM trips WHERE fare_amount IS NOT NULL AND NOT isnan(fare_amount))"
 )

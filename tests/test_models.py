@@ -85,17 +85,23 @@ def test_small_search_repeats_and_resumes(spark, sf0001, scratch):
     assert trials.count() == 3 and trials.select("run_id").distinct().count() == 3
 
 
-def test_fare_stump_leaves_are_side_means(spark, data_root):
-    odd = os.path.join(data_root, "odd")
-    if not os.path.isdir(odd):
-        pytest.skip("no odd tables")
-    out = modeling.fare_stump_by_distance(spark, odd)
-    means = {r[0]: r[1] for r in out.groupBy("long_trip").agg(F.avg(LABEL)).collect()}
-    for r in out.select("long_trip", "prediction").distinct().collect():
-        if r.long_trip is None:
-            assert r.prediction is None
-        else:
-            assert r.prediction == pytest.approx(means[r.long_trip])
+def stump_of(spark, tmp_path, rows):
+    path = f"{tmp_path}/{len(rows)}-trips"
+    trips = spark.createDataFrame([(None, None, *r, None, None) for r in rows],
+                                  "tpep_pickup_datetime timestamp, tpep_dropoff_datetime timestamp, trip_distance double, "
+                                  "fare_amount double, pickup_zip int, dropoff_zip int")
+    trips.write.parquet(f"{path}/trips.parquet")
+    return sorted((r.fare_amount, r.long_trip, r.prediction) for r in modeling.fare_stump_by_distance(spark, path).collect())
+
+
+def test_fare_stump_gives_trips_without_a_distance_the_mean_fare(spark, tmp_path):
+    nan = float("nan")
+    rows = [(1.0, 5.0), (3.0, 7.0), (9.0, 30.0), (None, 100.0), (nan, 200.0), (2.0, None), (2.0, nan)]
+    assert stump_of(spark, tmp_path, rows) == [
+        (5.0, False, 6.0), (7.0, False, 6.0), (30.0, True, 30.0), (100.0, None, 14.0), (200.0, None, 14.0)
+    ]
+    assert stump_of(spark, tmp_path, [(1.0, 5.0), (2.0, 7.0), (None, 1.0)]) == [(1.0, None, 6.0), (5.0, False, 6.0), (7.0, False, 6.0)]
+    assert stump_of(spark, tmp_path, [(None, 5.0), (nan, 7.0)]) == [(5.0, None, None), (7.0, None, None)]
 
 
 @pytest.fixture(scope="module")

@@ -61,6 +61,7 @@ CASES = [
     ("tracking.registry", "resolve_model_version", "RESOLVE_MODEL_VERSION_SQL"),
     ("tracking.registry", "latest_ready_version_per_name", "LATEST_READY_VERSION_PER_NAME_SQL"),
     ("tracking.registry", "model_version_lineage", "MODEL_VERSION_LINEAGE_SQL"),
+    ("plans.refresh", "refresh_feature_tables", "REFRESH_FEATURE_TABLES_SQL"),
     ("plans.modeling", "fare_stump_by_distance", "FARE_STUMP_BY_DISTANCE_SQL"),
 ]
 
@@ -82,8 +83,6 @@ def tables(request, data_root, duck):
 def test_matches_reference_sql(spark, duck, tables, case):
     module, job, sql = case
     m = importlib.import_module(f"farelane.{module}")
-    if job == "fare_stump_by_distance" and tables.endswith("odd"):
-        pytest.skip("trips without a distance have no stump prediction; checked in test_models")
     assert_same(getattr(m, job)(spark, tables), duck, getattr(m, sql))
 
 
