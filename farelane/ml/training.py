@@ -4,9 +4,7 @@ MLlib's ``GBTRegressor`` fits each tree with distributed histogram
 aggregations, so no row ever has to fit on one machine. Early stopping uses a
 patience rule on the validation curve (``evaluateEachIteration``): fit to a
 round budget, find where the rule stops, double the budget while the curve is
-still improving, and finally refit to the best round. With a fixed seed and no
-subsampling the first k trees of any fit are the same, so the refit reproduces
-the prefix exactly.
+still improving, and finally keep the trees up to the best round.
 
 A learning rate ``eta`` in the usual boosting sense maps to ``stepSize =
 eta / 2``: MLlib fits each tree to the gradient of (y - F)^2, which is twice the
@@ -18,10 +16,10 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
+from pyspark import SparkContext, StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import Imputer, VectorAssembler
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -112,7 +110,7 @@ class PreparedData:
         self.train = self._vectors(train).repartition(n).persist(StorageLevel.MEMORY_AND_DISK)
         self.validation = self._vectors(validation).repartition(n).persist(StorageLevel.MEMORY_AND_DISK)
         self.train.count()
-        self.validation.count()
+        self.validation_rows = self.validation.count()
 
     def _vectors(self, df: DataFrame) -> DataFrame:
         return self.assembler.transform(self.imputer.transform(df)).select(FEATURE_VECTOR, self.label)
@@ -152,14 +150,31 @@ class PreparedData:
                 break
             budget = min(params.n_estimators, budget * 2)
         rounds = (best if best is not None else 0) + 1
-        if rounds < budget:
-            gbt_model = self.booster(params, rounds, seed).fit(self.train)
-            fitted += rounds
+        gbt_model = first_trees(gbt_model, rounds)
         model = PipelineModel(stages=[self.imputer, self.assembler, gbt_model])
         mse = mean_squared_error(gbt_model.transform(self.validation), self.label)
         return FitResult(model, params, rounds, mse, curve[: stop + 1], fitted)
 
 
+    def fit_rounds(self, params: BoostParams, rounds: int, seed: int = 1) -> PipelineModel:
+        """Fit so many rounds, without looking at the validation part."""
+        return PipelineModel(stages=[self.imputer, self.assembler, self.booster(params, rounds, seed).fit(self.train)])
+
+
+def first_trees(model: GBTRegressionModel, rounds: int) -> GBTRegressionModel:
+    """The model as it was after its first ``rounds`` rounds."""
+    if rounds >= model.getNumTrees:
+        return model
+    java, gateway = model._java_obj, SparkContext._active_spark_context._gateway
+    regression = gateway.jvm.org.apache.spark.ml.regression
+    trees = gateway.new_array(regression.DecisionTreeRegressionModel, rounds)
+    weights = gateway.new_array(gateway.jvm.double, rounds)
+    for i in range(rounds):
+        trees[i], weights[i] = java.trees()[i], java.treeWeights()[i]
+    kept = GBTRegressionModel(regression.GBTRegressionModel(java.uid(), trees, weights, java.numFeatures()))
+    return kept.setFeaturesCol(model.getFeaturesCol()).setPredictionCol(model.getPredictionCol())
+
+
 def mean_squared_error(scored: DataFrame, label: str, prediction: str = RAW_PREDICTION) -> float:
     """Mean of (label - prediction)^2 over rows with a label."""
     err = F.pow(F.col(label) - F.col(prediction), 2)

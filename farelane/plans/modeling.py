@@ -13,6 +13,8 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import math
+import threading
+import uuid
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
@@ -24,6 +26,7 @@ from farelane.ml.search import Observation, run_waves
 from farelane.ml.training import (
     PATIENCE,
     BoostParams,
+    FitResult,
     feature_columns,
     labeled,
     mean_squared_error,
@@ -38,6 +41,8 @@ from farelane.plans.featurize import (
     LABEL,
     MODEL_FEATURES,
     MODEL_INPUT,
+    NAMESPACE,
+    build_training_set,
     featurize_tables,
     tables_saved_in,
     model_input_frame,
@@ -45,7 +50,7 @@ from farelane.plans.featurize import (
 from farelane.session import materialize, new_workspace, use_utc
 from farelane.sources.tables import read_table, read_trips
 from farelane.tracking.params import typed_params
-from farelane.tracking.registry import ModelVersionNotFound, resolved_versions
+from farelane.tracking.registry import ModelVersionNotFound, register, resolved_versions
 from farelane.tracking.runs import SEARCH_EXPERIMENT, has_metric, winner_order
 from farelane.tracking.store import TrackingStore, signature_json, stable_id, utc, utcnow
 
@@ -134,7 +139,20 @@ def train_fare_model(
     """
     use_utc(spark)
     store = open_store(spark, tables_dir, tracking_dir)
-    rows = split_model_input(spark, tables_dir, seed, saved)
+    run_id, result, counts = train_and_log(
+        split_model_input(spark, tables_dir, seed, saved), store, params, experiment, seed, patience)
+    return spark.createDataFrame(
+        [(run_id, counts["train"], counts["validation"], counts["test"],
+          result.best_iteration, float(result.validation_mse))],
+        "run_id string, n_train bigint, n_validation bigint, n_test bigint, "
+        "best_iteration int, validation_mse double",
+    )
+
+
+def train_and_log(
+    rows: DataFrame, store: TrackingStore, params: BoostParams, experiment: str, seed: int, patience: int
+) -> tuple[str, FitResult, dict[str, int]]:
+    """Fit on split rows and log run, curve, model and signature; returns the run, the fit and rows per part."""
     p = parts(rows)
     counts = {k: v.count() for k, v in p.items()}
     data = prepare(p["train"], p["validation"], MODEL_FEATURES, LABEL)
@@ -149,12 +167,11 @@ def train_fare_model(
     store.log_runs([_run_row(run_id, exp_id, None, "fare-regressor", params,
                              result.validation_mse, uri, sig, start, utcnow())])
     store.log_curves({run_id: [v ** 0.5 for v in result.curve]})
-    return spark.createDataFrame(
-        [(run_id, counts["train"], counts["validation"], counts["test"],
-          result.best_iteration, float(result.validation_mse))],
-        "run_id string, n_train bigint, n_validation bigint, n_test bigint, "
-        "best_iteration int, validation_mse double",
-    )
+    return run_id, result, counts
+
+
+class SearchStopped(RuntimeError):
+    """A search ended before its last trial; its message is the run id of the search."""
 
 
 def search(
@@ -167,8 +184,13 @@ def search(
     experiment: str = SEARCH_EXPERIMENT,
     parent_run_id: str | None = None,
     patience: int = PATIENCE,
+    stop_after: int | None = None,
 ) -> DataFrame:
-    """Run (or continue) a search: trials already FINISHED under the parent are not repeated."""
+    """Run (or continue) a search: trials already FINISHED under the parent are not repeated.
+
+    ``stop_after`` ends it with ``SearchStopped`` once so many of its trials have
+    ended. Trials under way are cut off, and the records stay as they are then.
+    """
     use_utc(spark)
     exp_id, location = store.experiment(experiment)
     parent = parent_run_id or stable_id("search", exp_id, seed, n_trials)
@@ -203,16 +225,36 @@ def search(
         data = prepare(p["train"], p["validation"], MODEL_FEATURES, LABEL,
                        concurrent_fits=min(parallelism, len(todo)))
 
+        stopped, recording, ended, jobs = threading.Event(), threading.Lock(), [], f"search-{uuid.uuid4().hex}"
+
         def fit(trial: int, params: BoostParams):
+            if stopped.is_set():
+                raise SearchStopped(parent)
+            spark.addTag(jobs)
             start, run_id = utcnow(), stable_id(parent, trial)
             uri = artifact_uri(location, run_id)
-            record = lambda mse, signature, end, status: store.log_runs([_run_row(
-                run_id, exp_id, parent, f"trial-{trial}", params, mse, uri, signature, start, end, status)])
+
+            def record(mse, signature, end, status):
+                with recording:
+                    if stopped.is_set():
+                        raise SearchStopped(parent)
+                    store.log_runs([_run_row(
+                        run_id, exp_id, parent, f"trial-{trial}", params, mse, uri, signature, start, end, status)])
+                    if end:
+                        ended.append(trial)
+                    if stop_after and len(ended) >= stop_after:
+                        stopped.set()
+                if stopped.is_set():
+                    spark.interruptTag(jobs)
+                    raise SearchStopped(parent)
+
             record(None, None, None, "RUNNING")
             try:
                 res = data.fit(params, patience=patience, seed=1)
                 save_model(res.model, uri)
-            except Exception:
+            except Exception as failure:
+                if stopped.is_set():
+                    raise SearchStopped(parent) from failure
                 log.exception("trial %d failed", trial)
                 record(None, None, utcnow(), "FAILED")
                 return math.inf, None
@@ -222,8 +264,10 @@ def search(
                               res.validation_mse, res.best_iteration)
             return res.validation_mse, res
 
-        run_waves(todo, history, fit, lambda outcomes: None, parallelism, seed)
-        data.release()
+        try:
+            run_waves(todo, history, fit, lambda outcomes: None, parallelism, seed)
+        finally:
+            data.release()
     _report_winner(spark, store, results, p)
     begun = store.runs().where(F.col("run_id") == parent).first()
     if begun.status == "RUNNING":
@@ -268,6 +312,32 @@ def search_fare_hyperparameters(
                   n_trials, parallelism, seed)
 
 
+def log_search_as_it_runs(
+    spark: SparkSession,
+    tables_dir: str,
+    tracking_dir: str | None = None,
+    stop_after: int = 5,
+    n_trials: int = SEARCH_TRIALS,
+    parallelism: int = SEARCH_PARALLELISM,
+    seed: int = 0,
+    patience: int = PATIENCE,
+) -> DataFrame:
+    """What is on record of a search that is stopped without warning after ``stop_after`` trials have ended.
+
+    ``search`` with the same store and parent run continues from these records.
+    """
+    store = open_store(spark, tables_dir, tracking_dir)
+    try:
+        search(spark, tables_dir, store, n_trials, parallelism, seed, patience=patience, stop_after=stop_after)
+        raise ValueError(f"fewer than {stop_after} trials were left to run")
+    except SearchStopped as stopped:
+        parent = str(stopped)
+    records = store.runs().where((F.col("run_id") == parent) | (F.col("parent_run_id") == parent))
+    return typed_params(records).select(
+        "run_id", "parent_run_id", "status", "start_time", "end_time", "n_estimators", "learning_rate", "max_depth", "mean_squared_error"
+    )
+
+
 def resume_hyperparameter_search(
     spark: SparkSession,
     tables_dir: str,
@@ -565,6 +635,50 @@ def compare_model_versions(
     )
 
 
+def retrain_and_promote(
+    spark: SparkSession,
+    tables_dir: str,
+    registry_dir: str,
+    tracking_dir: str | None = None,
+    name: str = MODEL_NAME,
+    version: int = PINNED_VERSION,
+    namespace: str = NAMESPACE,
+    saved: bool = False,
+    params: BoostParams = BoostParams(),
+    experiment: str = SEARCH_EXPERIMENT,
+    seed: int = 1,
+    patience: int = PATIENCE,
+) -> DataFrame:
+    """Train on the catalog's feature tables and register the model if it beats the current version.
+
+    Both models predict the same test rows, which neither has learned from. A
+    tie keeps the current version, and without a better model the registry is
+    left alone. Unless the tables were ``saved`` before, they are made first.
+    """
+    use_utc(spark)
+    current, _ = pinned_model(spark, tables_dir, registry_dir, tracking_dir, name, version)
+    if not saved:
+        featurize_tables(spark, tables_dir, namespace=namespace)
+    core, dropoff, pickup = (read_table(spark, namespace, table) for table in ("core", "dropoff", "pickup"))
+    train = build_training_set(core, dropoff, pickup).select(ID, *MODEL_INPUT)
+    rows = materialize(with_split(labeled(train, LABEL), ID, seed), "model-input")
+    store = open_store(spark, tables_dir, tracking_dir)
+    run_id, result, counts = train_and_log(rows, store, params, experiment, seed, patience)
+    both = score(score(parts(rows)["test"], current, "_current"), result.model, "_new")
+    error = lambda prediction: F.avg(F.pow(F.col(LABEL) - F.col(prediction), 2))
+    current_mse, new_mse = both.agg(error("_current"), error("_new")).first()
+    promoted = new_mse is not None and new_mse < current_mse
+    registered = None
+    if promoted:
+        source = f"{store.runs().where(F.col('run_id') == run_id).first().artifact_uri}/model"
+        registered = register(spark, registry_dir, name, run_id, source).first().version
+    return spark.createDataFrame(
+        [(name, version, run_id, counts["test"], current_mse, new_mse, promoted, registered)],
+        "name string, current_version int, run_id string, test_rows bigint, current_mse double, new_mse double, "
+        "promoted boolean, version int",
+    )
+
+
 # --- small models and encodings ------------------------------------------------
 
 

@@ -62,6 +62,7 @@ CASES = [
     ("tracking.registry", "latest_ready_version_per_name", "LATEST_READY_VERSION_PER_NAME_SQL"),
     ("tracking.registry", "model_version_lineage", "MODEL_VERSION_LINEAGE_SQL"),
     ("plans.refresh", "refresh_feature_tables", "REFRESH_FEATURE_TABLES_SQL"),
+    ("plans.model_checks", "feed_drift_from_training", "FEED_DRIFT_FROM_TRAINING_SQL"),
     ("plans.modeling", "fare_stump_by_distance", "FARE_STUMP_BY_DISTANCE_SQL"),
 ]
 
