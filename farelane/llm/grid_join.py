@@ -7,17 +7,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelane.llm.components import connected_components
 from farelane.llm.forest import Forest
+from farelane.operators.ids import assign_ordered_ids
 from farelane.session import checkpoint_root
 from farelane.sources.tables import read_table
 
-# Vectors of a block of the grid order, and of an interval that is compared in full.
-BLOCK = 4096
+# Numbers in the vectors of a block of the grid order, and vectors of an interval that is compared in full.
+BLOCK_VALUES = 1 << 20
 LEAF = 512
 # Principal dimensions that order the grid; blocks are bounded in all dimensions.
 GRID_DIMENSIONS = 4
@@ -79,28 +79,27 @@ def _rotated(axes: dict[int, np.ndarray], reach: float):
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut the grid order into blocks with their bounds; rows arrive in order."""
-    part, number = TaskContext.get().partitionId(), 0
+    """Put the vectors of each block together, with their bounds; rows arrive in grid order."""
 
-    def block(ids, copies, vectors):
+    def block(name, ids, copies, vectors):
         rows = np.frombuffer(b"".join(vectors)).reshape(len(ids), -1)
-        name = (part << 32) + number
         columns = [[name], [rows.shape[1]], [rows.min(axis=0).tolist()], [rows.max(axis=0).tolist()]]
         columns += [[np.array(ids, np.int64).tobytes()], [np.array(copies, np.int64).tobytes()], [rows.tobytes()]]
         types = [pa.int64(), pa.int32(), pa.list_(pa.float64()), pa.list_(pa.float64()), pa.binary(), pa.binary(), pa.binary()]
         names = ["block", "width", "low", "high", "ids", "copies", "vectors"]
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
 
-    held: tuple[list, list, list] = ([], [], [])
+    own, name, held = None, 0, ([], [], [])
     for batch in batches:
-        for row in zip(*(batch.column(c).to_pylist() for c in ("id", "copies", "vector"))):
-            if held[0] and (len(held[0]) == BLOCK or len(held[2][-1]) != len(row[2])):
-                yield block(*held)
-                held, number = ([], [], []), number + 1
+        for number, place, *row in zip(*(batch.column(c).to_pylist() for c in ("block", "place", "id", "copies", "vector"))):
+            if own != (number, len(row[2])):  # a block holds vectors of one width
+                if held[0]:
+                    yield block(name, *held)
+                own, name, held = (number, len(row[2])), place, ([], [], [])
             for column, value in zip(held, row):
                 column.append(value)
     if held[0]:
-        yield block(*held)
+        yield block(name, *held)
 
 
 def near(a: np.ndarray, b: np.ndarray, same: bool, cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -188,10 +187,12 @@ def similar_vectors(
     rotated = distinct.mapInArrow(
         _rotated(axes, reach), "id long, copies long, width int, cell array<int>, vector binary"
     ).checkpoint()
-    blocks = max(1, rotated.count() // BLOCK)
     block_schema = "block long, width int, low array<double>, high array<double>, ids binary, copies binary, vectors binary"
-    ordered = rotated.repartitionByRange(blocks, "width", "cell", "id").sortWithinPartitions("width", "cell", "id")
-    grid = ordered.mapInArrow(_blocks, block_schema).checkpoint()
+    # Blocks are cut by place in the whole order, so that their number follows from the vectors alone.
+    size = max(LEAF, BLOCK_VALUES // max(axes, default=1))
+    placed = assign_ordered_ids(rotated, ["width", "cell", "id"], "place").withColumn("block", F.floor(F.col("place") / size))
+    ordered = placed.repartition("block").sortWithinPartitions("block", "place")
+    grid = ordered.select("block", "place", "id", "copies", "vector").mapInArrow(_blocks, block_schema).checkpoint()
 
     # Blocks meet by the grid cells of the first dimension that they span, once per pair.
     cell = lambda bound: F.floor(F.col(bound)[0] / reach)

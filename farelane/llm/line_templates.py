@@ -10,18 +10,23 @@ from farelane.sources.tables import read_table
 
 # Leading words that lead to a leaf of the template tree, after the word count.
 DEPTH = 3
-# Parts of a line of which one may hold variable fields.
+# Parts of a line of which one may hold variable fields, and the most words of a part.
 PARTS = 4
+PART_WORDS = 8
 # Shorter lines may recur by chance: each missing word asks for one more document that shares the line.
 MIN_WORDS = 8
 
+# Column that holds a document's recurring lines while they are taken out.
+RECURRING = "_farelane_recurring_lines"
+
 
 def line_templates(line: Column) -> Column:
     """The templates that a line fits: their ``keys``, and the ``sharers``, how many documents must have one.
 
     A line's leaf is its word count and its leading words. Words with digits
     count as variable fields anywhere; besides, two lines of a leaf have a
-    template in common when they differ within one of ``PARTS`` parts only.
+    template in common when they differ within one of their parts only. A line
+    has ``PARTS`` parts, and more where these would exceed ``PART_WORDS`` words.
     A line of fewer than ``MIN_WORDS`` words has one template, with no part
     left open; without any fixed word, that is the line itself. Blank lines
     separate paragraphs and have none.
@@ -35,11 +40,19 @@ def line_templates(line: Column) -> Column:
         parts = [F.xxhash64(F.slice(entry, start(p), start(p + 1) - start(p))) for p in range(PARTS)]
         leaf = [n, F.slice(entry, 1, DEPTH)]
         long = F.array(*(F.xxhash64(*leaf, F.lit(p), *parts[:p], *parts[p + 1 :]) for p in range(PARTS)))
+        # In a longer line, each template combines the hashes of all parts but one.
+        count = F.ceil(n / PART_WORDS).cast("int")
+        begin = lambda part: F.floor(n * part / count).cast("int") + 1
+        numbered = F.transform(F.sequence(F.lit(0), count - 1), lambda p: F.xxhash64(p, F.slice(entry, begin(p), begin(p + 1) - begin(p))))
+        every = F.struct(numbered.alias("own"), F.aggregate(numbered, F.lit(0).cast("long"), lambda a, b: a.bitwiseXOR(b)).alias("all"))
+        but_one = lambda h: F.transform(h["own"], lambda own, p: F.xxhash64(*leaf, p, h["all"].bitwiseXOR(own)))
+        longer = F.element_at(F.transform(F.array(every), but_one), 1)
         fixed = F.exists(entry, lambda word: word != "<*>")
         short = F.array(F.when(fixed, F.xxhash64(n, entry)).otherwise(F.xxhash64(n, plain)))
         return F.struct(
             F.greatest(F.lit(2), 2 + MIN_WORDS - n).alias("sharers"),
-            F.when(n >= MIN_WORDS, long).when(plain.rlike(r"\S"), short).alias("keys"),
+            F.when(n > PARTS * PART_WORDS, longer)
+            .when(n >= MIN_WORDS, long).when(plain.rlike(r"\S"), short).alias("keys"),
         )
 
     # A one-element array binds the words, so that they are split once.
@@ -52,8 +65,8 @@ def drop_recurring_lines(
     """``documents`` without the lines whose template occurs in a document with a smaller id.
 
     The first document of a template keeps its lines, and lines repeated
-    within one document only stay, as do short lines that few documents share. All columns are kept and two are added:
-    ``n_lines`` and ``n_dropped``. A text that loses no line is unchanged; a
+    within one document only stay, as do short lines that few documents share.
+    All columns are kept and two are added or replaced: ``n_lines`` and ``n_dropped``. A text that loses no line is unchanged; a
     NULL text stays NULL, with no lines. Rows with the same id count as one
     document; rows without an id are kept as they are.
 
@@ -89,11 +102,11 @@ def drop_recurring_lines(
         filled.join(first.union(first_of_short), "template")
         .where("first_id < id")
         .groupBy(F.col("id").alias(id_column))
-        .agg(F.collect_set("line").alias("recurring_lines"))
+        .agg(F.collect_set("line").alias(RECURRING))
     )
 
     def without_recurring(content: Column) -> Column:
-        places = F.array_except(F.sequence(F.lit(0), F.size(content) - 1), "recurring_lines")
+        places = F.array_except(F.sequence(F.lit(0), F.size(content) - 1), RECURRING)
         return F.array_join(F.transform(places, lambda at: F.get(content, at)), "\n")
 
     # Bound like the words above: the text is cut into lines once, and the work is linear in them.
@@ -101,7 +114,7 @@ def drop_recurring_lines(
     found = documents.drop("n_lines", "n_dropped").join(recurring, id_column, "left")
     return found.select(
         *(
-            F.when(F.col("recurring_lines").isNull(), F.col(text_column))
+            F.when(F.col(RECURRING).isNull(), F.col(text_column))
             .otherwise(kept)
             .alias(text_column)
             if name == text_column
@@ -110,7 +123,7 @@ def drop_recurring_lines(
             if name not in ("n_lines", "n_dropped")
         ),
         F.when(F.col(text_column).isNull(), 0).otherwise(F.size(lines)).alias("n_lines"),
-        F.when(F.col("recurring_lines").isNull(), 0).otherwise(F.size("recurring_lines")).alias("n_dropped"),
+        F.when(F.col(RECURRING).isNull(), 0).otherwise(F.size(RECURRING)).alias("n_dropped"),
     )
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from farelane.llm.components import connected_components
 from farelane.llm.forest import Forest
 from farelane.llm.words import mix, shingle_set, whitespace_words
-from farelane.session import checkpoint_root
+from farelane.session import checkpoint_root, free_shuffles, new_workspace, remove_workspace
 from farelane.sources.tables import read_table
 
 # Sets compared in one task; larger clusters are dealt out as pairs of such chunks.
@@ -327,19 +327,7 @@ def similar_documents(
         F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")
     )
     keyed = source.where("id IS NOT NULL")
-    signed = keyed.mapInArrow(
-        _signatures(shingle, percent),
-        "id long, size long, band int, node long, check long, keys array<long>, near array<long>",
-    ).checkpoint()
-
-    carried = signed.select("node", F.explode("keys").alias("key"))
-    lowest = F.min("node").over(Window.partitionBy("key"))
-    edges = (
-        carried.select(F.col("node").alias("a"), lowest.alias("b"))
-        .unionByName(signed.select(F.col("node").alias("a"), F.explode("near").alias("b")))
-        .where("a <> b")
-    )
-    clusters = connected_components(edges).withColumnRenamed("component", "cluster")
+    signed, clusters = _clusters(keyed, shingle, percent)
 
     sets = (
         signed.groupBy("node", "check")
@@ -376,6 +364,33 @@ def similar_documents(
     )
 
 
+def _clusters(keyed: DataFrame, shingle: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """What is known of each set, and the cluster of each set that shares a key with another.
+
+    The keys take more room than the sets. They are saved apart and removed,
+    with their shuffle, as soon as the clusters are known.
+    """
+    spark = keyed.sparkSession
+    free_shuffles(spark)
+    folder = new_workspace(spark, "signatures")
+    schema = "id long, size long, band int, node long, check long, keys array<long>, near array<long>"
+    keyed.mapInArrow(_signatures(shingle, percent), schema).write.parquet(folder)
+    found = spark.read.schema(schema).parquet(folder)
+    signed = found.drop("keys", "near").checkpoint()
+    carried = found.select("node", F.explode("keys").alias("key"))
+    lowest = F.min("node").over(Window.partitionBy("key"))
+    edges = (
+        carried.select(F.col("node").alias("a"), lowest.alias("b"))
+        .unionByName(found.select(F.col("node").alias("a"), F.explode("near").alias("b")))
+        .where("a <> b")
+    )
+    clusters = connected_components(edges).withColumnRenamed("component", "cluster")
+    del found, carried, edges
+    remove_workspace(spark, folder)
+    free_shuffles(spark)
+    return signed, clusters
+
+
 def _units(members: DataFrame, keyed: DataFrame, shingle: int) -> DataFrame:
     """Deal clusters out to units of at most two chunks, sorted by unit.
 

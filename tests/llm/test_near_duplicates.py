@@ -103,9 +103,9 @@ def test_components_of_chains_and_stars(spark):
     assert connected_components(edges.where("a = 7 AND b = 7")).count() == 0
 
 
-@pytest.mark.parametrize("block, leaf", [(4096, 512), (20, 4)])
+@pytest.mark.parametrize("block, leaf", [(1 << 20, 512), (200, 4)])
 def test_vectors_match_all_pairs(spark, monkeypatch, block, leaf):
-    monkeypatch.setattr(grid_join, "BLOCK", block)
+    monkeypatch.setattr(grid_join, "BLOCK_VALUES", block)
     monkeypatch.setattr(grid_join, "LEAF", leaf)
     draw = np.random.default_rng(1)
     bases = draw.normal(size=(12, 8))
