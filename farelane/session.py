@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import atexit
+import gc
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,6 +55,15 @@ def remove_workspace(spark: SparkSession, path: str) -> None:
     target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
 
 
+def free_shuffles(spark: SparkSession) -> None:
+    """Have Spark delete the shuffle files of frames that nothing refers to any more.
+
+    It does so when the driver's JVM collects garbage, which a large heap may put off for a whole job.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.java.lang.System.gc()
+
+
 @atexit.register
 def remove_copies() -> None:
     """Delete the intermediate copies of this process; frames that read them end with it."""
