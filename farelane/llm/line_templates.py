@@ -12,7 +12,7 @@ from farelane.sources.tables import read_table
 DEPTH = 3
 # Parts of a line of which one may hold variable fields, and the most words of a part.
 PARTS = 4
-PART_WORDS = 8
+PART_WORDS = 16
 # Shorter lines may recur by chance: each missing word asks for one more document that shares the line.
 MIN_WORDS = 8
 

@@ -14,7 +14,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 # Words in the younger half of a worker's cache; the older half is as large.
-CACHED_WORDS = 500_000
+CACHED_WORDS = 300_000
 # Characters of text cut into words at once.
 STEP_CHARS = 1 << 22
 
