@@ -374,7 +374,9 @@ def _clusters(keyed: DataFrame, shingle: int, percent: int) -> tuple[DataFrame,
     free_shuffles(spark)
     folder = new_workspace(spark, "signatures")
     schema = "id long, size long, band int, node long, check long, keys array<long>, near array<long>"
-    keyed.mapInArrow(_signatures(shingle, percent), schema).write.parquet(folder)
+    # Hashes gain nothing from a dictionary, and small row groups keep few of them in memory.
+    plain = {"parquet.block.size": 16 << 20, "parquet.enable.dictionary": "false"}
+    keyed.mapInArrow(_signatures(shingle, percent), schema).write.options(**plain).parquet(folder)
     found = spark.read.schema(schema).parquet(folder)
     signed = found.drop("keys", "near").checkpoint()
     carried = found.select("node", F.explode("keys").alias("key"))
