@@ -2,17 +2,20 @@
 
 A version points at a model folder (``source``) and the run it came from.
 Registering appends the next version of a name; resolving joins a version back
-to its run. Version numbering assumes one writer per model name at a time.
+to its run. Several writers may register at once, also under one name: each
+claims its version number with a file that only one of them can create.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from farelane.functions.sqltext import utc_timestamps
+from farelane.operators.merge import append_apart, claim
 from farelane.sources.tables import read_table
 from farelane.tracking.params import typed_params
 
@@ -36,6 +39,12 @@ def next_versions(versions: DataFrame) -> DataFrame:
     ).withColumn("next_version", (F.col("highest_version") + 1).cast("int"))
 
 
+def newest_ready(versions: DataFrame) -> Row | None:
+    """Name and version of the latest successful registration; ties go to the smaller name, then the newer version."""
+    ready = versions.where(F.col("status") == "READY")
+    return ready.orderBy(F.desc("created_at"), "name", F.desc("version")).select("name", "version").first()
+
+
 def resolved_versions(versions: DataFrame, runs: DataFrame) -> DataFrame:
     r = runs.select("run_id", "experiment_id", "mean_squared_error", "signature")
     return versions.join(r, "run_id", "left").select(
@@ -67,17 +76,23 @@ def register(
     created_at: dt.datetime | None = None,
     description: str | None = None,
 ) -> DataFrame:
-    """Append the next version of ``name`` pointing at ``source`` and return it."""
+    """Append the next version of ``name`` pointing at ``source`` and return it.
+
+    The number is the lowest above the registered ones that no other writer has
+    claimed. A writer that stops after its claim leaves that number unused.
+    """
     current = spark.read.parquet(registry_path)
     highest = current.where(F.col("name") == name).agg(F.max("version")).first()[0]
     version = 1 if highest is None else int(highest) + 1
+    while not claim(spark, f"{registry_path}/_claims/{quote(name, safe='')}/{version}"):
+        version += 1
     row = spark.createDataFrame(
         [(name, version, run_id, source, "READY", "None",
           created_at or dt.datetime.now(dt.timezone.utc), description)],
         "name string, version int, run_id string, source string, status string, "
         "current_stage string, created_at timestamp, description string",
     )
-    row.write.mode("append").parquet(registry_path)
+    append_apart(row, registry_path)
     return row
 
 

@@ -45,6 +45,12 @@ def rank_runs(runs: DataFrame, k: int, by: list[str]) -> DataFrame:
     )
 
 
+def search_winners(runs: DataFrame) -> DataFrame:
+    """The best trial of every search; searches without a metric have none."""
+    searches = runs.where(F.col("parent_run_id").isNull()).select(F.col("run_id").alias("parent_run_id"))
+    return rank_runs(runs.join(searches, "parent_run_id", "left_semi"), 1, ["parent_run_id"])
+
+
 def runs_of_experiment(spark: SparkSession, tables_dir: str, experiment: str) -> DataFrame:
     exp = read_table(spark, tables_dir, "experiments").where(F.col("name") == experiment)
     return read_table(spark, tables_dir, "runs").join(

@@ -3,15 +3,19 @@
 import datetime as dt
 import math
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
 
 from farelane.ml.training import patience_stop
+from farelane.plans.runs import SEARCH_WINNERS_SQL, register_search_winners
+from farelane.tracking import registry
 from farelane.tracking.curves import counted_curve, curve_summary, stopping_points
 from farelane.tracking.registry import register
 from farelane.tracking.runs import best_recent, rank_runs
 from farelane.tracking.store import RUNS_SCHEMA, TrackingStore
+from tests.conftest import register_views
 
 NOON = dt.datetime(2024, 1, 1, 12, 0)
 
@@ -98,6 +102,40 @@ def test_register_gives_consecutive_versions(spark, scratch):
     assert register(spark, path, "other", "r3", "s3").first().version == 1
 
 
+def test_writers_at_once_get_a_version_each(spark, scratch, monkeypatch):
+    path = os.path.join(scratch, "registry-writers")
+    spark.createDataFrame(
+        [("m", 3, "old", "s", "READY", "None", dt.datetime(2024, 1, 1), None)],
+        "name string, version int, run_id string, source string, status string, "
+        "current_stage string, created_at timestamp, description string",
+    ).write.parquet(path)
+
+    def stop(*args):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch:
+        patch.setattr(registry, "append_apart", stop)
+        with pytest.raises(KeyboardInterrupt):
+            register(spark, path, "m", "stopped", "s")
+    with ThreadPoolExecutor(12) as writers:
+        list(writers.map(lambda i: register(spark, path, "m", f"r{i}", "s"), range(12)))
+    found = {r.run_id: r.version for r in spark.read.parquet(path).collect()}
+    assert found.pop("old") == 3
+    # The stopped writer had claimed version 4.
+    assert sorted(found.values()) == list(range(5, 17)) and set(found) == {f"r{i}" for i in range(12)}
+
+
+def test_every_search_winner_gets_a_version(spark, sf001, duck):
+    register_views(duck, sf001)
+    got = register_search_winners(spark, sf001).collect()
+    assert sorted((r.run_id, r.source) for r in got) == sorted(duck.execute(SEARCH_WINNERS_SQL).fetchall())
+    name = duck.execute("SELECT name FROM model_versions WHERE status = 'READY' "
+                        "ORDER BY created_at DESC, name, version DESC LIMIT 1").fetchone()[0]
+    highest = duck.execute("SELECT max(version) FROM model_versions WHERE name = ?", [name]).fetchone()[0]
+    assert {r.name for r in got} == {name}
+    assert sorted(r.version for r in got) == list(range(highest + 1, highest + 1 + len(got)))
+
+
 def test_tracking_store_creates_experiment_once(spark, scratch):
     store = TrackingStore(spark, os.path.join(scratch, "store-once"))
     first = store.experiment("/Shared/x")
