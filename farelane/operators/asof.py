@@ -13,20 +13,24 @@ public as-of join, so it is composed from built-ins:
 Lookups that share a key and timestamp are answered in the same union and
 window, so the whole training set costs one exchange.
 
-For keys that may be hot (one zip can hold a third of all trips), pass
-``bucket_seconds``: the window is then partitioned by key and time bucket,
-and label rows whose bucket holds no earlier feature row take the last row of
-the nearest earlier bucket through a small key-bucket table and an equi-join.
-No task ever holds more than one key-bucket of rows.
+A hot key (one zip can hold a third of all trips) is cut into pieces by time.
+A bounded sketch of the keys finds those that hold more than one task's share
+of the rows, and time quantiles cut them into pieces of about that size. Label
+rows whose piece holds no earlier feature row take the last row of the nearest
+earlier piece through a small table of pieces. ``bucket_seconds`` cuts all keys
+into time buckets of a fixed width instead, without looking at the rows first.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
+
+from farelane.session import partitions_for
 
 
 @dataclass(frozen=True)
@@ -53,12 +57,14 @@ def point_in_time_lookup(
     label_keys: Sequence[str] | None = None,
     label_timestamp: str | None = None,
     bucket_seconds: int | None = None,
+    unique_keys: bool = False,
 ) -> DataFrame:
     """Left as-of join of ``labels`` with every lookup; one output row per label row.
 
     ``label_keys``/``label_timestamp`` name the label columns matched against
     each lookup's ``lookup_key``/``timestamp_key`` (default: the same names).
     Lookups without a timestamp are plain left equi-joins on the key.
+    Keys known to be unique on both sides can't be hot; ``unique_keys`` saves the search for hot ones.
     NULL label keys or times never match. Feature names must not collide with
     label columns or with each other.
     """
@@ -80,7 +86,7 @@ def point_in_time_lookup(
         lkeys = tuple(label_keys or lk.lookup_key)
         groups.setdefault((lkeys, label_timestamp or lk.timestamp_key), []).append(lk)
     for (lkeys, lts), group in groups.items():
-        out = _asof_group(out, group, list(lkeys), lts, bucket_seconds)
+        out = _asof_group(out, group, list(lkeys), lts, bucket_seconds, unique_keys)
     return out
 
 
@@ -98,8 +104,43 @@ def _equi_lookup(labels: DataFrame, lk: FeatureLookup, label_keys) -> DataFrame:
     return joined.drop(*[f"_k{i}" for i in range(len(keys))])
 
 
-def _bucket(ts: Column, bucket_seconds: int) -> Column:
-    return F.floor(F.unix_micros(ts) / F.lit(bucket_seconds * 1_000_000)).cast("long")
+def _fixed_buckets(bucket_seconds: int) -> Callable[[Sequence[str]], Column]:
+    return lambda keys: F.floor(F.unix_micros("_ts") / F.lit(bucket_seconds * 1_000_000)).cast("long")
+
+
+def hot_key_cuts(rows: DataFrame, keys: Sequence[str], pieces: int) -> dict[int, list[int]]:
+    """Times (in microseconds) that cut each hot key of ``rows``, by the hash of the key.
+
+    A key is hot if it holds more than one of ``pieces`` equal shares of the rows, so
+    there are fewer hot keys than pieces, and about as many cuts. Only they reach the driver.
+    """
+    hashed = rows.select(F.xxhash64(*keys).alias("_hash"), F.unix_micros("_ts").alias("_at"))
+    tracked = max(10_000, 10 * pieces)
+    total, top = hashed.agg(F.count(F.lit(1)), F.expr(f"approx_top_k(_hash, {pieces}, {tracked})")).first()
+    hot = {item: n for item, n in top or [] if n * pieces > total}
+    if not hot:
+        return {}
+    shares = [i / pieces for i in range(1, pieces)]
+    quantiles = hashed.where(F.col("_hash").isin(list(hot))).groupBy("_hash").agg(F.percentile_approx("_at", shares))
+    cuts = {}
+    for key, times in quantiles.toLocalIterator():
+        step = -(-total // hot[key])
+        cuts[key] = sorted(set((times or [])[step - 1 :: step]))
+    return {key: times for key, times in cuts.items() if times}
+
+
+def _pieces_of_hot_keys(cuts: dict[int, list[int]], types: Sequence[DataType]) -> Callable[[Sequence[str]], Column]:
+    """The number of a row's piece within its hot key; NULL for all other keys.
+
+    ``types`` are those of the keys whose hashes the cuts name: equal numbers of other types hash differently.
+    """
+    entries = ", ".join(f"{key}L, array({', '.join(f'{t}L' for t in times)})" for key, times in cuts.items())
+
+    def piece(keys: Sequence[str]) -> Column:
+        found = F.try_element_at(F.expr(f"map({entries})"), F.xxhash64(*(F.col(k).cast(t) for k, t in zip(keys, types))))
+        return F.when(found.isNotNull(), F.size(F.filter(found, lambda t: t <= F.unix_micros("_ts"))).cast("long"))
+
+    return piece
 
 
 def _asof_group(
@@ -108,6 +149,7 @@ def _asof_group(
     keys: list[str],
     label_ts: str,
     bucket_seconds: int | None,
+    unique_keys: bool,
 ) -> DataFrame:
     label_cols = labels.columns
     n = len(group)
@@ -159,9 +201,16 @@ def _asof_group(
         )
         unioned = unioned.unionByName(part)
 
-    partition = list(key_alias)
+    bucket = None
     if bucket_seconds:
-        unioned = unioned.withColumn("_bucket", _bucket(F.col("_ts"), bucket_seconds))
+        bucket = _fixed_buckets(bucket_seconds)
+    elif not unique_keys:
+        cuts = hot_key_cuts(unioned, key_alias, partitions_for(unioned))
+        bucket = _pieces_of_hot_keys(cuts, [unioned.schema[k].dataType for k in key_alias]) if cuts else None
+
+    partition = list(key_alias)
+    if bucket:
+        unioned = unioned.withColumn("_bucket", bucket(key_alias))
         partition.append("_bucket")
     w = (
         Window.partitionBy(*partition)
@@ -172,7 +221,7 @@ def _asof_group(
         *label_cols,
         *key_alias,
         "_ts",
-        *(["_bucket"] if bucket_seconds else []),
+        *(["_bucket"] if bucket else []),
         "_side",
         *[F.last(_struct_name(i), ignorenulls=True).over(w).alias(_struct_name(i)) for i in range(n)],
     ).where(F.col("_side") == 1)
@@ -182,12 +231,12 @@ def _asof_group(
         *label_cols,
         *key_alias,
         "_ts",
-        *(["_bucket"] if bucket_seconds else []),
+        *(["_bucket"] if bucket else []),
         *[F.when(valid, F.col(_struct_name(i))).alias(_struct_name(i)) for i in range(n)],
     )
 
-    if bucket_seconds:
-        carried = _fill_from_earlier_buckets(carried, feature_parts, key_alias, n, valid, bucket_seconds)
+    if bucket:
+        carried = _fill_from_earlier_buckets(carried, feature_parts, key_alias, n, valid, bucket)
 
     outputs = []
     for i, lk in enumerate(group):
@@ -206,18 +255,19 @@ def _all_not_null(cols: list[Column]) -> Column:
     return cond
 
 
-def _fill_from_earlier_buckets(carried, feature_parts, key_alias, n, valid, bucket_seconds):
+def _fill_from_earlier_buckets(carried, feature_parts, key_alias, n, valid, bucket):
     """Give label rows without an in-bucket match the newest row of an earlier bucket."""
     bucket_last = None
     for i, feats in enumerate(feature_parts):
-        b = feats.withColumn("_bucket", _bucket(F.col("_ts"), bucket_seconds))
+        # Keys in one piece have no bucket number and nothing to take from elsewhere.
+        b = feats.withColumn("_bucket", bucket(key_alias)).where(F.col("_bucket").isNotNull())
         last_i = b.groupBy(*key_alias, "_bucket").agg(
             F.max_by(F.struct("_ts", _struct_name(i)), F.col("_ts")).alias(f"_last{i}")
         )
         bucket_last = last_i if bucket_last is None else bucket_last.join(
             last_i, [*key_alias, "_bucket"], "full"
         )
-    label_buckets = carried.where(valid).select(*key_alias, "_bucket").distinct()
+    label_buckets = carried.where(valid & F.col("_bucket").isNotNull()).select(*key_alias, "_bucket").distinct()
     last_types = [bucket_last.schema[f"_last{i}"].dataType for i in range(n)]
     timeline = label_buckets.select(
         *key_alias, "_bucket", F.lit(0).alias("_side"),

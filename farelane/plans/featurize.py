@@ -96,7 +96,7 @@ def build_training_set(
     With ``exclude_keys`` the id and event time are dropped, leaving the
     13-column model input (label first).
     """
-    out = point_in_time_lookup(core, feature_lookups(dropoff, pickup))
+    out = point_in_time_lookup(core, feature_lookups(dropoff, pickup), unique_keys=True)
     if exclude_keys:
         out = out.drop(ID, EVENT_TIME)
     return out

@@ -2,12 +2,13 @@
 
 import datetime as dt
 import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from farelane.functions.time import minutes_between, parse_timestamp
-from farelane.operators.asof import FeatureLookup, point_in_time_lookup
+from farelane.operators.asof import FeatureLookup, hot_key_cuts, point_in_time_lookup
 from farelane.operators.encoding import distinct_categories, encode_vectors, fit_vector_encoder, one_hot_encode, vocabulary
 from farelane.operators.ids import assign_ordered_ids
 from farelane.operators.quality import QualityCheckFailed, assert_passed, check_min
@@ -104,6 +105,34 @@ def test_point_in_time_lookup_edge_cases(spark, bucket):
     assert out.columns == ["name", "k", "lt", "x"]
 
 
+def test_hot_keys_are_cut_by_time_and_find_the_same_rows(spark):
+    draw = random.Random(5)
+
+    def moment():
+        return ts("2024-01-01 00:00:00") + dt.timedelta(minutes=draw.randrange(5000))
+
+    def key(i):
+        return 7 if i % 3 == 0 else draw.randrange(100, 300)
+
+    # Each time of a key has one feature row, so that the newest one is certain.
+    features = {(key(i), moment()): None if i % 10 == 0 else i for i in range(900)}
+    # A hot key whose features all lie in its first piece, and one without features.
+    features |= {(8, ts("2024-01-01 00:00:00")): -1}
+    labels = [(i, key(i), moment()) for i in range(1200)]
+    labels += [(i, 8 + i % 2, moment()) for i in range(1200, 2200)]
+    table = spark.createDataFrame([(k, t, x) for (k, t), x in features.items()], "k bigint, t timestamp, x int")
+    rows = spark.createDataFrame(labels, "id int, k int, t timestamp")
+    found = {r.id: r.x for r in point_in_time_lookup(rows, [FeatureLookup(table, ["x"], ["k"], "t")]).collect()}
+    for i, k, t in labels:
+        earlier = [(at, x) for (of, at), x in features.items() if of == k and at <= t]
+        assert found[i] == (max(earlier, key=lambda e: e[0])[1] if earlier else None), (i, k, t)
+    nothing = [FeatureLookup(table.limit(0), ["x"], ["k"], "t")]
+    assert point_in_time_lookup(rows.limit(0), nothing).isEmpty()
+    assert point_in_time_lookup(rows, nothing).where("x IS NULL").count() == len(labels)
+    cuts = hot_key_cuts(rows.withColumnRenamed("t", "_ts"), ["k"], 20)
+    assert len(cuts) == 3 and all(len(times) >= 3 for times in cuts.values())
+
+
 def test_point_in_time_lookup_rejects_name_collisions(spark):
     labels = spark.createDataFrame([(1, ts("2024-01-01 10:00:00"), 3)], "k int, t timestamp, x int")
     with pytest.raises(ValueError):
