@@ -80,6 +80,12 @@ def labeled(df: DataFrame, label: str) -> DataFrame:
     return df.where(F.col(label).isNotNull() & ~F.isnan(F.col(label)))
 
 
+def features_with_values(df: DataFrame, features: list[str]) -> list[str]:
+    """Features that have any value; a model can't learn from the others."""
+    found = df.agg(*[F.count(F.nanvl(F.col(c).cast("double"), F.lit(None))).alias(c) for c in features]).first()
+    return [c for c in features if found[c]]
+
+
 def with_split(df: DataFrame, key: str, seed: int = 1) -> DataFrame:
     return df.withColumn("split", split_label(key, seed))
 

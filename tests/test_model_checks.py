@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from farelane.ml.training import BoostParams, first_trees, mean_squared_error, predict, prepare
+from farelane.ml.training import BoostParams, first_trees, mean_squared_error, predict, prepare, with_split
 from farelane.operators.distribution import distribution_gaps
 from farelane.plans import model_checks, modeling
 from farelane.plans.featurize import LABEL
@@ -96,6 +96,20 @@ def test_later_months_leave_a_backtest_as_it_is(spark, tmp_path):
     assert run(trips_of(spark, tmp_path, "one", [1])) == []
 
 
+def test_learning_curve_rows_stand_alone(spark, known_rows):
+    rows = with_split(known_rows, "key")
+    run = lambda shares: {r.share: r for r in model_checks.learning_curve(
+        rows, "key", ["a", "b", "c"], "fare", shares, SMALL, patience=3).collect()}
+    found = run([0.001, 0.1, 1])
+    n = {part: df.count() for part, df in modeling.parts(rows).items()}
+    assert {s: r.train_rows for s, r in found.items()} == {0.001: 1, 0.1: round(n["train"] / 10), 1.0: n["train"]}
+    assert {r.test_rows for r in found.values()} == {n["test"]}
+    assert found[0.001].train_mse == 0 and found[1.0].test_mse <= found[0.1].test_mse < found[0.001].test_mse
+    assert tuple(run([0.1])[0.1]) == pytest.approx(tuple(found[0.1]))
+    with pytest.raises(ValueError, match="shares"):
+        run([0.5, 2])
+
+
 @pytest.fixture(scope="module")
 def registered(spark, sf0001, scratch):
     """A store and a registry whose version 1 is a model of a single round."""
