@@ -21,8 +21,8 @@ from farelane.plans.modeling import split_model_input
 from farelane.session import materialize, use_utc
 from farelane.sources.tables import read_trips
 
-QUOTE_MODEL = BoostParams(n_estimators=100, learning_rate=0.3, max_depth=3)
-RANGE_MODEL = BoostParams(n_estimators=100, learning_rate=0.3, max_depth=5)
+QUOTE_MODEL = BoostParams(n_estimators=40, learning_rate=0.3, max_depth=3)
+RANGE_MODEL = BoostParams(n_estimators=40, learning_rate=0.3, max_depth=5)
 SPREAD_TREE = BoostParams(n_estimators=1, max_depth=4)
 SHORT_PATIENCE = 10
 
@@ -92,13 +92,15 @@ def quote_fares(trips: DataFrame, params: BoostParams = QUOTE_MODEL, patience: i
     zips = {f"{z}_code": F.coalesce(z, F.lit(-1)) for z in ROUTE}
     rows = materialize(with_pickup_parts(with_usual_fares(trips, learning)).withColumns(zips), "quotes")
     features = [c for c in rows.columns if c not in trips.columns]
+    rows = rows.withColumn("_level", F.asinh(LABEL))
+    rows = rows.withColumn("_usual", F.sinh(without_extremes(rows.where(learning), "_level")))
     train, validation = (rows.where(learning & (F.col("split") == part)) for part in ("train", "validation"))
     rounds = 1
     if not (train.isEmpty() or validation.isEmpty()):
-        data = prepare(train, validation, features, LABEL)
+        data = prepare(train, validation, features, "_usual")
         rounds = data.fit(params, patience).best_iteration
         data.release()
-    data = prepare(rows.where(learning), validation.limit(0), features, LABEL)
+    data = prepare(rows.where(learning), validation.limit(0), features, "_usual")
     model = data.fit_rounds(params, rounds)
     data.release()
     return predict(model, rows.where("split = 'test'"), "quote").select(*trips.columns, F.round("quote", 2).alias("quote"))
