@@ -77,12 +77,12 @@ def token_pieces(
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(shared.value).encode
+        words = encoder(shared.value)
         for batch in batches:
             for at in range(0, batch.num_rows, 1024):
                 part = batch.slice(at, 1024)
                 rows = []
-                for i, ids in enumerate(encode(part.column(1).to_pylist())):
+                for i, ids in enumerate(words.encode(part.column(1).to_pylist())):
                     ids += end
                     n = len(ids) // 4
                     rows.extend((i, s, min(capacity, n - s), n, ids[4 * s : 4 * (s + capacity)]) for s in range(0, n, capacity))
@@ -91,6 +91,7 @@ def token_pieces(
                     [part.column(0).take(pa.array(owner)), *(pa.array(c, pa.int64()) for c in (start, length, total)), pa.array(ids, pa.binary())],
                     ["doc_id", "start", "length", "doc_tokens", "ids"],
                 )
+        words.forget()
 
     source = documents.select(F.col(id_column).cast("long"), F.col(text_column).cast("string"))
     return source.mapInArrow(run, "doc_id long, start long, length long, doc_tokens long, ids binary")

@@ -19,6 +19,8 @@ from farelane.sources.tables import read_table
 CHUNK = 1024
 # Shingles of a chunk, where its sets are large.
 CHUNK_SHINGLES = 2_000_000
+# Parts in which keys are compared, one after the other.
+KEY_PARTS = 4
 # Children of a tree node.
 FANOUT = 8
 # 64-bit words of node bitmaps held at once while pairs of nodes are compared.
@@ -367,8 +369,9 @@ def similar_documents(
 def _clusters(keyed: DataFrame, shingle: int, percent: int) -> tuple[DataFrame, DataFrame]:
     """What is known of each set, and the cluster of each set that shares a key with another.
 
-    The keys take more room than the sets. They are saved apart and removed,
-    with their shuffle, as soon as the clusters are known.
+    The keys take more room than the sets. They are compared in ``KEY_PARTS``
+    parts, so that only one part is in a shuffle at a time, and are removed as
+    soon as the clusters are known.
     """
     spark = keyed.sparkSession
     free_shuffles(spark)
@@ -381,13 +384,13 @@ def _clusters(keyed: DataFrame, shingle: int, percent: int) -> tuple[DataFrame,
     signed = found.drop("keys", "near").checkpoint()
     carried = found.select("node", F.explode("keys").alias("key"))
     lowest = F.min("node").over(Window.partitionBy("key"))
-    edges = (
-        carried.select(F.col("node").alias("a"), lowest.alias("b"))
-        .unionByName(found.select(F.col("node").alias("a"), F.explode("near").alias("b")))
-        .where("a <> b")
-    )
+    edges = found.select(F.col("node").alias("a"), F.explode("near").alias("b"))
+    for part in range(KEY_PARTS):
+        some = carried.where(F.pmod("key", F.lit(KEY_PARTS)) == part)
+        edges = edges.unionByName(some.select(F.col("node").alias("a"), lowest.alias("b")).where("a <> b").checkpoint())
+        free_shuffles(spark)
     clusters = connected_components(edges).withColumnRenamed("component", "cluster")
-    del found, carried, edges
+    del found, carried, some, edges
     remove_workspace(spark, folder)
     free_shuffles(spark)
     return signed, clusters

@@ -135,19 +135,20 @@ def write_archive(
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(shared.value).encode
+        words = encoder(shared.value)
         part, piece = TaskContext.get().partitionId(), 0
         ids, texts, size = [], [], 0
         for batch in batches:
             for at in range(0, batch.num_rows, 1024):
                 rows = batch.slice(at, 1024)
-                for doc_id, tokens in zip(rows.column(0).to_pylist(), encode(rows.column(1).to_pylist())):
+                for doc_id, tokens in zip(rows.column(0).to_pylist(), words.encode(rows.column(1).to_pylist())):
                     if ids and size + len(tokens) // 4 >= SHARD_TOKENS:
                         yield _shard(part, piece, ids, texts)
                         ids, texts, size, piece = [], [], 0, piece + 1
                     ids.append(doc_id)
                     texts.append(tokens + end)
                     size += len(tokens) // 4 + 1
+        words.forget()
         if ids:
             yield _shard(part, piece, ids, texts)
 

@@ -86,6 +86,10 @@ class WordEncoder:
                 group, size = [], 0
         return out + self._encode(group)
 
+    def forget(self) -> None:
+        """Free the words, which would take memory from whatever the worker does next."""
+        self.young, self.old = {}, {}
+
     def _encode(self, texts: list[str]) -> list[bytes]:
         pieces = [self._cut(text) for text in texts]
         if len(self.young) > CACHED_WORDS:
@@ -129,7 +133,7 @@ class WordEncoder:
 
 @lru_cache(maxsize=2)
 def encoder(definition: str) -> WordEncoder:
-    """The worker's encoder for a tokenizer definition, kept from task to task."""
+    """The worker's encoder for a tokenizer definition, kept from task to task; its words are not."""
     return WordEncoder(definition)
 
 
