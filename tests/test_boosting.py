@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from farelane.ml.boosting import boost, split_points
+from farelane.ml.boosting import Block, Tree, boost, split_points
 from farelane.ml.training import RAW_PREDICTION, BoostParams, patience_stop, prepare
 
 
@@ -70,3 +70,12 @@ def test_equal_and_missing_values_make_no_split(spark):
     model = data.fit(BoostParams(5, 0.5, 2), patience=2).model
     assert model.transform(df).select(RAW_PREDICTION).distinct().first()[0] == pytest.approx(12.1)
     data.release()
+
+
+def test_a_level_reads_only_the_smaller_side_of_each_split():
+    codes = np.repeat(np.array([[2, 9]], np.uint16) * 32, [90, 10], axis=1)
+    block, tree = Block(True, codes.tobytes(), np.ones(100).tobytes()), Tree.empty(2)
+    tree.feature[0], tree.bin[0], tree.rows[1:3], tree.value[1:3] = 0, 5, (90, 10), (1.0, 3.0)
+    rows, sums = block.histogram(tree, 1)
+    assert rows[0, 0].sum() == sums[0, 0].sum() == rows[0, 0, 9] == 10
+    assert block.after(tree, 0.5).missing.tolist() == [0.5] * 90 + [-0.5] * 10
