@@ -3,6 +3,8 @@
 import datetime as dt
 import math
 import os
+import threading
+import time
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -125,6 +127,24 @@ def test_writers_at_once_get_a_version_each(spark, scratch, monkeypatch):
     assert sorted(found.values()) == list(range(5, 17)) and set(found) == {f"r{i}" for i in range(12)}
 
 
+def test_many_writers_take_turns(spark, scratch, monkeypatch):
+    path, lock, now, most = os.path.join(scratch, "registry-turns"), threading.Lock(), [], []
+    spark.createDataFrame([("m", 3)], "name string, version int").write.parquet(path)
+
+    def slow(row, folder):
+        with lock:
+            now.append(row)
+            most.append(len(now))
+        time.sleep(0.2)
+        with lock:
+            now.pop()
+
+    monkeypatch.setattr(registry, "append_apart", slow)
+    with ThreadPoolExecutor(max_workers=40) as writers:
+        got = list(writers.map(lambda i: register(spark, path, "m", f"r{i}", f"uri/{i}").first().version, range(40)))
+    assert sorted(got) == list(range(4, 44)) and max(most) <= registry.AT_WORK
+
+
 def test_every_search_winner_gets_a_version(spark, sf001, duck):
     register_views(duck, sf001)
     got = register_search_winners(spark, sf001).collect()
