@@ -79,3 +79,11 @@ def test_a_level_reads_only_the_smaller_side_of_each_split():
     rows, sums = block.histogram(tree, 1)
     assert rows[0, 0].sum() == sums[0, 0].sum() == rows[0, 0, 9] == 10
     assert block.after(tree, 0.5).missing.tolist() == [0.5] * 90 + [-0.5] * 10
+
+
+def test_of_equally_good_splits_the_first_is_taken(made_up):
+    df = made_up[0].withColumn("again", F.col("a"))
+    data = prepare(df, df.limit(0), ["a", "again"], "fare")
+    trees, _ = boost(data.blocks, data.points, 8, 0.3, 4)
+    data.release()
+    assert {int(f) for tree in trees for f in tree.feature} == {-1, 0}
