@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from farelane.ml import boosting
 from farelane.ml.boosting import Block, Tree, boost, split_points
 from farelane.ml.training import RAW_PREDICTION, BoostParams, patience_stop, prepare
 
@@ -87,3 +88,19 @@ def test_of_equally_good_splits_the_first_is_taken(made_up):
     trees, _ = boost(data.blocks, data.points, 8, 0.3, 4)
     data.release()
     assert {int(f) for tree in trees for f in tree.feature} == {-1, 0}
+
+
+def test_few_histograms_are_added_up_directly(made_up, monkeypatch):
+    df, _, _ = made_up
+    data = prepare(df, df.where("i < 100"), ["a", "b", "c"], "fare")
+    blocks, stepwise = data.blocks, []
+    add_in_steps = type(blocks).treeReduce
+    monkeypatch.setattr("pyspark.RDD.treeReduce", lambda *given: stepwise.append(1) or add_in_steps(*given))
+    directly, errors = boosting.counted(blocks, None, 0)
+    assert not stepwise
+    monkeypatch.setattr(boosting, "DIRECT_PARTS", 0)
+    in_steps, same_errors = boosting.counted(blocks, None, 0)
+    data.release()
+    assert stepwise
+    np.testing.assert_allclose(directly, in_steps)
+    np.testing.assert_allclose(errors, same_errors)
