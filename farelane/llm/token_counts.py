@@ -12,7 +12,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelane.llm.tokens import share_tokenizer, tokenizer_path
+from farelane.llm.tokens import byte_characters, share_tokenizer, tokenizer_path
 from farelane.sources.tables import read_table
 
 # How a byte-level tokenizer cuts a text into pre-tokens, which are merged on their own.
@@ -29,16 +29,6 @@ LONG_SYMBOLS = 1024
 NO_RANK = np.iinfo(np.int32).max
 
 
-def _byte_characters() -> dict[str, int]:
-    """The printable character that stands for each byte in a byte-level vocabulary.
-
-    Printable bytes of Latin-1 stand for themselves; the others follow from U+0100.
-    """
-    own = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    other = [b for b in range(256) if b not in own]
-    return {chr(b): b for b in own} | {chr(0x100 + i): b for i, b in enumerate(other)}
-
-
 class PairMerges:
     """The merges of a byte-level vocabulary: which two symbols join into one, in order of rank."""
 
@@ -50,7 +40,7 @@ class PairMerges:
         self.special = [t["content"] for t in found["added_tokens"]]
         ids = model["vocab"]
         self.of_byte = np.zeros(256, np.int64)
-        for character, byte in _byte_characters().items():
+        for character, byte in byte_characters().items():
             self.of_byte[byte] = ids[character]
         pairs = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
         keys = np.array([ids[a] << 32 | ids[b] for a, b in pairs], np.int64)

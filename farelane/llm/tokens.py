@@ -31,8 +31,21 @@ _WITHOUT_SPACES = re.compile(f"{_LETTERS}|[^{_SPACE}]+")
 # character is white space to Python alone.
 _RUN_OF_SPACES = re.compile(f" (?![^{_SPACE}])")
 _SEPARATORS = re.compile("[\x1c-\x1f]")
-# Lines of nothing but a word of ASCII letters.
-_ASCII_LETTERS = re.compile("^ ?[A-Za-z]+$", re.MULTILINE)
+# Lines of nothing but a word of Latin letters (without U+0130, whose small form is a letter and a mark).
+_LATIN_WORDS = re.compile("^ ?[A-Za-zÀ-ÖØ-öø-įı-ɏ]+$", re.MULTILINE)
+
+
+def byte_characters() -> dict[str, int]:
+    """The printable character that stands for each byte in a byte-level vocabulary.
+
+    Printable bytes of Latin-1 stand for themselves; the others follow from U+0100.
+    """
+    own = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    other = [b for b in range(256) if b not in own]
+    return {chr(b): b for b in own} | {chr(0x100 + i): b for i, b in enumerate(other)}
+
+
+_OF_BYTE = {byte: character for character, byte in byte_characters().items()}
 
 
 class WordEncoder:
@@ -55,9 +68,8 @@ class WordEncoder:
         found = json.loads(definition)
         special = "|".join(re.escape(token["content"]) for token in found["added_tokens"])
         self.special = re.compile(f"({special})" if special else "(?!)")
-        # The same vocabulary for words of ASCII letters, which need no rules for cutting or spelling.
-        cut = {"type": "CharDelimiterSplit", "delimiter": " "}
-        self.bare = Tokenizer.from_str(json.dumps(found | {"normalizer": None, "pre_tokenizer": cut, "added_tokens": []}))
+        # Words of Latin letters need no rules for cutting, only the merges.
+        self.merges = self.tokenizer.model
         self.young: dict[str, bytes] = {}
         self.old: dict[str, bytes] = {}
 
@@ -99,7 +111,7 @@ class WordEncoder:
         rest = self._learn_letters(self._unknown(set().union(*parts.values())))
         plain = [word for word in rest if self.mark not in word and not word.isspace()]
         for at in range(0, len(plain), STEP_WORDS):
-            self._learn(plain[at : at + STEP_WORDS], self.tokenizer)
+            self._learn(plain[at : at + STEP_WORDS])
         for word in rest.difference(plain):
             self.young[word] = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
         for word, own in parts.items():
@@ -114,18 +126,19 @@ class WordEncoder:
         return missing.difference(back)
 
     def _learn_letters(self, words: set[str]) -> set[str]:
-        """Encode the words of ASCII letters alone; returns the others."""
-        letters = _ASCII_LETTERS.findall("\n".join(words))
-        for at in range(0, len(letters), STEP_WORDS):
-            self._learn(letters[at : at + STEP_WORDS], self.bare)
+        """Encode the words of Latin letters alone; returns the others."""
+        letters = _LATIN_WORDS.findall("\n".join(words))
+        # Each byte spelt as in the vocabulary; line breaks stay between the words.
+        text = "\n".join(letters) if self.mark == "\n" else "\n".join(letters).lower()
+        spelt = text.encode().decode("latin-1").translate(_OF_BYTE | {10: "\n"}).split("\n")
+        merged, young = self.merges.tokenize, self.young
+        for word, own in zip(letters, spelt):
+            young[word] = array("I", [token.id for token in merged(own)]).tobytes()
         return words.difference(letters)
 
-    def _learn(self, words: list[str], tokenizer: Tokenizer) -> None:
+    def _learn(self, words: list[str]) -> None:
         """Encode many words in one call and cut the ids at the marks between them."""
-        text = self.between.join(words)
-        if tokenizer is self.bare:  # spelt as in the vocabulary
-            text = text.replace(" ", "Ġ").replace("\n", " Ċ ") if self.mark == "\n" else text.lower()
-        ids = np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+        ids = np.array(self.tokenizer.encode_batch_fast([self.between.join(words)], add_special_tokens=False)[0].ids, "<u4")
         marks = np.flatnonzero(ids == self.mark_id) * 4
         found = ids.tobytes()
         self.young.update(zip(words, [found[a:b] for a, b in zip([0, *(marks + 4).tolist()], [*marks.tolist(), len(found)])]))
